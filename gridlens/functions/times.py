@@ -34,6 +34,13 @@ def epoch_to_timestamp(seconds: Column | str) -> Column:
     return F.when(valid, F.timestamp_micros(micros.cast("long")))
 
 
+def millis_to_timestamp(millis: Column | str) -> Column:
+    """Epoch milliseconds to a timestamp; null outside years 0001-9999."""
+    m = _col(millis)
+    valid = (m >= F.lit(MIN_EPOCH_MICROS // 1000)) & (m <= F.lit(MAX_EPOCH_MICROS // 1000))
+    return F.when(valid, F.timestamp_millis(m))
+
+
 def timestamp_to_epoch(ts: Column | str) -> Column:
     """A timestamp back to fractional epoch seconds."""
     return F.unix_micros(_col(ts)) / F.lit(1_000_000.0)

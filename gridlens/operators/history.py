@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.times import epoch_millis_floor, to_epoch_seconds
+from gridlens.functions.times import epoch_millis_floor, millis_to_timestamp, to_epoch_seconds
 from gridlens.operators.cleaning import latest_per_key
 from gridlens.schemas import METRICS_MEASUREMENT
 
@@ -101,7 +101,7 @@ def compare_series_wide(stacked: DataFrame, labels: list[str]) -> DataFrame:
     aggs = [F.coalesce(F.max_by("value", F.when(F.col("label") == lab, F.col("seq"))),
                        F.lit(0.0)).alias(f"s{i + 1}") for i, lab in enumerate(labels)]
     return (stacked.groupBy("epoch_ms").agg(*aggs)
-            .select(F.timestamp_millis("epoch_ms").alias("time"),
+            .select(millis_to_timestamp("epoch_ms").alias("time"),
                     *[f"s{i + 1}" for i in range(len(labels))]))
 
 

@@ -10,6 +10,7 @@ from gridlens.functions.times import clock_text, iso_text, parse_iso
 from gridlens.operators import alerts as ops
 from gridlens.operators.history import filter_sensors, newest
 from gridlens.schemas import ALERT_COLUMNS, MANUAL_LOG
+from gridlens.plans.reference_sql import WS, decimal_text, event_time as _et
 from gridlens.session import job_folder
 from gridlens.sources import tables
 from gridlens.sources.sinks import land
@@ -101,3 +102,96 @@ def logs_as_alerts(spark: SparkSession, base_dir: str, target: str | None = None
 
 def alert_replay_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.replay_audit(tables.alert_log(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the default parameters of the jobs above.
+
+_ISO = ("strftime(timezone('UTC', event_time), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00'")
+
+LIST_ALERTS_SQL = f"""
+SELECT sensor_id, event_time, CASE WHEN event_time IS NULL THEN NULL ELSE {_ISO} END
+    AS event_time_iso, voltage_val, freq_val, curr_val, severity, correlated_log
+FROM alert_log
+ORDER BY event_time DESC NULLS LAST, sensor_id NULLS FIRST, voltage_val NULLS FIRST,
+  freq_val NULLS FIRST, curr_val NULLS FIRST, severity NULLS FIRST, correlated_log NULLS FIRST
+"""
+
+RECENT_ANOMALIES_SQL = f"""
+SELECT event_time AS time, sensor_id AS sensor, severity,
+  {decimal_text('voltage_val', 2)} AS voltage, correlated_log AS operator_note
+FROM alert_log WHERE sensor_id <> 'MANUAL_LOG'
+ORDER BY event_time DESC NULLS LAST, sensor_id NULLS FIRST, severity NULLS FIRST,
+  voltage_val NULLS FIRST, correlated_log NULLS FIRST
+LIMIT 20
+"""
+
+OPERATOR_ANNOTATIONS_SQL = """
+SELECT event_time AS time, correlated_log AS text, 'operator' AS tags
+FROM alert_log WHERE sensor_id = 'MANUAL_LOG' AND correlated_log IS NOT NULL
+  AND event_time IS NOT NULL
+ORDER BY event_time DESC, correlated_log LIMIT 20
+"""
+
+FORMAT_TIMES_SQL = f"""
+SELECT event_time, {_ISO} AS iso, epoch_ms(event_time) AS epoch_ms,
+  strftime(timezone('UTC', event_time), '%H:%M:%S') AS clock,
+  strptime({_ISO}, '%Y-%m-%dT%H:%M:%S.%f%z') AS parsed
+FROM (SELECT DISTINCT event_time FROM alert_log WHERE event_time IS NOT NULL)
+"""
+
+FORMAT_READOUT_SQL = f"""
+SELECT sensor_id, event_time,
+  CAST({decimal_text('voltage_val', 1)} AS VARCHAR) || ' V' AS voltage_text,
+  CAST({decimal_text('curr_val', 1)} AS VARCHAR) || ' A' AS current_text,
+  CAST({decimal_text('freq_val', 2)} AS VARCHAR) || ' Hz' AS frequency_text
+FROM alert_log
+"""
+
+SEVERITY_CLASS_SQL = f"""
+SELECT severity,
+  CASE WHEN upper(trim(severity, {WS})) IN ('NORMAL', 'INFO') THEN 'green'
+       WHEN upper(trim(severity, {WS})) = 'WARNING' THEN 'orange'
+       WHEN upper(trim(severity, {WS})) = 'CRITICAL' THEN 'red' ELSE 'blue' END AS colour
+FROM (SELECT DISTINCT severity FROM alert_log)
+"""
+
+SUBSTATION_LABEL_SQL = """
+SELECT sensor_id, label, coalesce(CASE label
+    WHEN 'Alpha' THEN (SELECT min(sensor_id) FROM sensor_registry
+                       WHERE contains(upper(sensor_id), 'ALPHA'))
+    WHEN 'Beta' THEN (SELECT min(sensor_id) FROM sensor_registry
+                      WHERE contains(upper(sensor_id), 'BETA'))
+    WHEN 'Gamma' THEN (SELECT min(sensor_id) FROM sensor_registry
+                       WHERE contains(upper(sensor_id), 'GAMMA')) END, '') AS keyword_id
+FROM (SELECT sensor_id,
+        CASE WHEN contains(upper(sensor_id), 'ALPHA') THEN 'Alpha'
+             WHEN contains(upper(sensor_id), 'BETA') THEN 'Beta'
+             WHEN contains(upper(sensor_id), 'GAMMA') THEN 'Gamma' END AS label
+      FROM sensor_registry)
+"""
+
+NOTIFICATION_PAYLOADS_SQL = f"""
+SELECT sensor_id, event_time, severity, 'Critical Anomaly Detected!' AS title,
+  'Sensor ' || coalesce(sensor_id, 'null') || ' detected a ' || coalesce(severity, 'null')
+    || ' anomaly: ' || CASE WHEN correlated_log IS NOT NULL AND correlated_log <> ''
+         THEN correlated_log
+         ELSE 'Voltage ' || coalesce(CAST({decimal_text('voltage_val', 2)} AS VARCHAR), 'null')
+              || ' V' END AS body,
+  'alerts' AS topic
+FROM alert_log WHERE sensor_id <> 'MANUAL_LOG'
+"""
+
+LOGS_AS_ALERTS_SQL = f"""
+SELECT sensor_id, event_time, voltage_val, freq_val, curr_val, severity, correlated_log
+FROM alert_log
+UNION ALL
+SELECT 'MANUAL_LOG', {_et('timestamp')}, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, 'INFO',
+  log_message
+FROM (SELECT DISTINCT * FROM operator_log WHERE timestamp IS NOT NULL)
+"""
+
+ALERT_REPLAY_AUDIT_SQL = """
+SELECT sensor_id, event_time, voltage_val, freq_val, curr_val, severity, correlated_log,
+  count(*) AS copies
+FROM alert_log GROUP BY ALL
+"""

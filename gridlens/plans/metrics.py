@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import buckets, history, latest, points
 from gridlens.plans import DEFAULT_AS_OF
 from gridlens.plans.ingest import parse_sensor_messages
+from gridlens.plans.reference_sql import AS_OF_US, ts_us
 from gridlens.session import job_folder
 from gridlens.sources import tables
 from gridlens.sources.sinks import land
@@ -107,3 +108,115 @@ def sensor_detail_chart(spark: SparkSession, base_dir: str, sensor_id: str = HOT
                      F.min("voltage").alias("_v_min"), F.max("voltage").alias("_v_max"),
                      F.count(F.lit(1)).alias("points"))
     return latest.extent_columns(agg, [], empty_low=200.0, empty_high=240.0)
+
+
+# Reference SQL (DuckDB) for the default parameters of the jobs above.
+
+_RANGE_15 = (f"measurement = 'grid_metrics' AND point_time >= {ts_us(AS_OF_US - 900_000_000)} "
+             f"AND point_time <= {ts_us(AS_OF_US)}")
+
+DASHBOARD_LATEST_METRICS_SQL = f"""
+SELECT sensor_id,
+  max({{'t': point_time, 'w': write_seq, 'v': value}}) FILTER (WHERE field = 'voltage').v
+    AS latest_voltage,
+  max({{'t': point_time, 'w': write_seq, 'v': value}}) FILTER (WHERE field = 'current').v
+    AS latest_current
+FROM metric_points WHERE {_RANGE_15} AND field IN ('voltage', 'current')
+GROUP BY sensor_id
+"""
+
+DASHBOARD_CURRENT_SEVERITY_SQL = f"""
+SELECT sensor_id, votes AS alert_votes,
+  CASE WHEN votes >= 2 THEN 'CRITICAL' WHEN votes = 1 THEN 'WARNING' ELSE 'NORMAL' END AS label
+FROM (SELECT sensor_id,
+        CAST(max({{'t': point_time, 'w': write_seq, 'v': value}}).v AS INTEGER) AS votes
+      FROM metric_points WHERE {_RANGE_15} AND field = 'alert_votes' GROUP BY sensor_id)
+"""
+
+_FIRST_BUCKET = (AS_OF_US - 900_000_000) // 60_000_000
+_LAST_BUCKET = AS_OF_US // 60_000_000
+_BUCKET = "make_timestamptz((epoch_us(point_time) // 60000000) * 60000000)"
+
+
+def _filled(values: str, value_cols: list[str]) -> str:
+    fills = ", ".join(
+        f"last_value({c} IGNORE NULLS) OVER (PARTITION BY spine.sensor_id ORDER BY spine.bucket_start "
+        f"ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS {c}" for c in value_cols)
+    return f"""
+(WITH v AS {values},
+ spine AS (SELECT s.sensor_id, make_timestamptz(x * 60000000) AS bucket_start
+           FROM (SELECT DISTINCT sensor_id FROM v) s,
+                range({_FIRST_BUCKET}, {_LAST_BUCKET + 1}) t(x))
+ SELECT spine.sensor_id, spine.bucket_start, {fills}
+ FROM spine LEFT JOIN v ON spine.sensor_id = v.sensor_id AND spine.bucket_start = v.bucket_start)
+"""
+
+
+VOLTAGE_TREND_SQL = "SELECT * FROM " + _filled(f"""
+(SELECT sensor_id, bucket_start, avg(v) AS mean_voltage FROM (
+   SELECT sensor_id, {_BUCKET} AS bucket_start, max({{'w': write_seq, 'v': value}}).v AS v
+   FROM metric_points WHERE {_RANGE_15} AND field = 'voltage'
+   GROUP BY sensor_id, severity, point_time) GROUP BY ALL)
+""", ["mean_voltage"])
+
+_TIMELINE = f"""
+(SELECT sensor_id, bucket_start, CAST(votes AS INTEGER) AS alert_votes,
+   CASE WHEN votes IS NULL THEN NULL WHEN votes >= 2 THEN 'CRITICAL' WHEN votes = 1 THEN 'WARNING'
+        ELSE 'NORMAL' END AS label
+ FROM {_filled(f"""
+(SELECT sensor_id, {_BUCKET} AS bucket_start,
+        max({{'t': point_time, 'w': write_seq, 'v': value}}).v AS votes
+ FROM metric_points WHERE {_RANGE_15} AND field = 'alert_votes' GROUP BY ALL)
+""", ["votes"])})
+"""
+
+SEVERITY_TIMELINE_SQL = f"SELECT * FROM {_TIMELINE}"
+
+MODEL_FLAG_BUCKETS_SQL = f"""
+SELECT sensor_id, {_BUCKET} AS bucket_start,
+  max(v) FILTER (WHERE field = 'anomaly_iforest') AS anomaly_iforest,
+  max(v) FILTER (WHERE field = 'anomaly_svm') AS anomaly_svm
+FROM (SELECT sensor_id, severity, point_time, field, max({{'w': write_seq, 'v': value}}).v AS v
+      FROM metric_points WHERE {_RANGE_15} AND field IN ('anomaly_iforest', 'anomaly_svm')
+      GROUP BY ALL)
+GROUP BY ALL
+"""
+
+SEVERITY_RUNS_SQL = f"""
+WITH l AS (SELECT * FROM {_TIMELINE} WHERE label IS NOT NULL),
+g AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY bucket_start)
+              - row_number() OVER (PARTITION BY sensor_id, label ORDER BY bucket_start) AS grp
+      FROM l)
+SELECT sensor_id, label, min(bucket_start) AS run_start,
+  max(bucket_start) + INTERVAL 1 MINUTE AS run_end, count(*) AS buckets
+FROM g GROUP BY sensor_id, label, grp
+"""
+
+_FIELDS = ["voltage", "frequency", "current", "anomaly_iforest", "anomaly_svm", "anomaly_lstm",
+           "alert_votes", "has_manual_correlation"]
+
+PIVOT_POINTS_SQL = "SELECT sensor_id, severity, point_time, " + ", ".join(
+    f"max({{'w': write_seq, 'v': value}}) FILTER (WHERE field = '{f}').v AS {f}"
+    for f in _FIELDS) + """
+FROM metric_points WHERE measurement = 'grid_metrics' GROUP BY sensor_id, severity, point_time
+"""
+
+METRICS_LAST_WRITE_SQL = """
+SELECT measurement, sensor_id, severity, point_time, field, best.v AS value, best.w AS write_seq
+FROM (SELECT measurement, sensor_id, severity, point_time, field,
+        max({'w': write_seq, 'v': value}) AS best
+      FROM metric_points GROUP BY ALL)
+"""
+
+_HISTORY = f"""
+(SELECT point_time AS time, severity, """ + ", ".join(
+    f"coalesce(max({{'w': write_seq, 'v': value}}) FILTER (WHERE field = '{f}').v, 0.0) AS {f}"
+    for f in ("voltage", "current", "frequency")) + f"""
+ FROM metric_points
+ WHERE measurement = 'grid_metrics' AND sensor_id = '{HOT_SENSOR}'
+   AND point_time >= {ts_us(AS_OF_US - 3_600_000_000)} AND point_time < {ts_us(AS_OF_US)}
+   AND field IN ('voltage', 'current', 'frequency')
+ GROUP BY point_time, severity)
+"""
+
+SENSOR_TELEMETRY_HISTORY_SQL = f"SELECT * FROM {_HISTORY} ORDER BY time, severity"

@@ -13,6 +13,7 @@ from gridlens.operators.cleaning import dedupe_readings as dedupe, distinct_by_s
 from gridlens.operators.correlate import latest_note_asof
 from gridlens.operators.points import to_points as long_points
 from gridlens.plans import DEFAULT_AS_OF
+from gridlens.plans.reference_sql import AS_OF_EPOCH, DISTINCT_READINGS, WS, event_time
 from gridlens.plans.ingest import rule_flag_severity
 from gridlens.schemas import READING_COLUMNS
 from gridlens.sources import tables
@@ -134,3 +135,184 @@ def correlate_operator_logs(spark: SparkSession, base_dir: str,
                            tolerance_minutes * 60)
     return out.select("seq", "sensor_id", "event_time", "correlated_log",
                       "has_manual_correlation")
+
+
+# Reference SQL (DuckDB) for the default parameters of the jobs above.
+
+VOLTAGE_BAND_SQL = f"""
+SELECT seq, sensor_id, voltage,
+  CASE WHEN voltage IS NULL OR isnan(voltage) THEN NULL WHEN voltage >= 260 THEN 'critical'
+       WHEN voltage >= 240 THEN 'warning' ELSE 'normal' END AS band
+FROM {DISTINCT_READINGS}
+"""
+
+STATUS_CLASS_SQL = f"""
+SELECT seq, status,
+  CASE WHEN upper(trim(status, {WS})) IN ('OK', 'NORMAL') THEN 'green'
+       WHEN upper(trim(status, {WS})) = 'WARNING' THEN 'orange'
+       WHEN upper(trim(status, {WS})) IN ('CRITICAL', 'ANOMALY') THEN 'red'
+       ELSE 'grey' END AS colour
+FROM {DISTINCT_READINGS}
+"""
+
+FILL_DEFAULTS_SQL = f"""
+SELECT seq, sensor_id, timestamp, coalesce(voltage, 0.0) AS voltage,
+  coalesce(frequency, 0.0) AS frequency, coalesce(current, 0.0) AS current,
+  coalesce(status, 'OK') AS status
+FROM {DISTINCT_READINGS}
+"""
+
+FILTER_TIME_RANGE_SQL = f"""
+SELECT * FROM {DISTINCT_READINGS}
+WHERE timestamp >= {AS_OF_EPOCH} - 86400 AND timestamp < {AS_OF_EPOCH}
+"""
+
+FILTER_SENSORS_SQL = f"""
+SELECT * FROM {DISTINCT_READINGS} WHERE contains(sensor_id, 'ALPHA')
+"""
+
+_DEDUPED = """
+(SELECT seq, sensor_id, timestamp, voltage, frequency, current, status FROM (
+   SELECT *, row_number() OVER (PARTITION BY sensor_id, timestamp ORDER BY seq DESC) AS rn
+   FROM readings WHERE timestamp IS NOT NULL) WHERE rn = 1)
+"""
+
+DEDUPE_READINGS_SQL = f"SELECT * FROM {_DEDUPED}"
+
+_SNAPSHOT = f"""
+(SELECT sensor_id, seq, {event_time('timestamp')} AS event_time, voltage, frequency, current,
+   coalesce(status, 'OK') AS status FROM (
+   SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY timestamp DESC, seq DESC) AS rn
+   FROM readings WHERE timestamp IS NOT NULL AND timestamp <= {AS_OF_EPOCH}) WHERE rn = 1)
+"""
+
+LATEST_SNAPSHOT_SQL = f"SELECT * FROM {_SNAPSHOT}"
+
+SEED_MISSING_SENSORS_SQL = f"""
+SELECT sensor_id, event_time, voltage, frequency, current, status, false AS is_default
+FROM {_SNAPSHOT}
+UNION ALL
+SELECT sensor_id, NULL::TIMESTAMPTZ, 220.0, 50.0, 5.0, 'OK', true
+FROM sensor_registry WHERE sensor_id NOT IN (SELECT sensor_id FROM {_SNAPSHOT})
+"""
+
+SERIES_EXTENT_SQL = f"""
+WITH r AS (SELECT sensor_id, {event_time('timestamp')} AS t, voltage FROM readings
+           WHERE timestamp IS NOT NULL AND voltage IS NOT NULL AND NOT isnan(voltage)),
+a AS (SELECT sensor_id, min(t) AS t_min, max(t) AS t_hi, min(voltage) AS lo, max(voltage) AS hi
+      FROM r GROUP BY sensor_id)
+SELECT sensor_id, t_min,
+  CASE WHEN t_hi = t_min THEN t_min + INTERVAL 5 SECOND ELSE t_hi END AS t_max,
+  lo - CASE WHEN hi - lo = 0 THEN 5 ELSE (hi - lo) * 0.15 END AS y_low,
+  hi + CASE WHEN hi - lo = 0 THEN 5 ELSE (hi - lo) * 0.15 END AS y_high
+FROM a
+"""
+
+ROLLING_BUFFER_SQL = f"""
+WITH p AS (SELECT sensor_id, CAST(floor(timestamp * 1000) AS BIGINT) AS point_ms, seq, voltage,
+                  frequency, current
+           FROM readings WHERE timestamp IS NOT NULL AND voltage IS NOT NULL
+             AND timestamp BETWEEN {AS_OF_EPOCH} - 901 AND {AS_OF_EPOCH} + 1),
+k AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, point_ms ORDER BY seq DESC) AS rn
+      FROM p WHERE point_ms > {AS_OF_EPOCH * 1000} - 900000 AND point_ms <= {AS_OF_EPOCH * 1000}),
+r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY point_ms DESC) AS rk
+      FROM k WHERE rn = 1)
+SELECT sensor_id, point_ms, seq, voltage, frequency, current FROM r WHERE rk <= 1000
+"""
+
+SERVE_RECENT_HISTORY_SQL = f"""
+SELECT * FROM {DISTINCT_READINGS}
+WHERE timestamp >= {AS_OF_EPOCH} - 86400 AND timestamp <= {AS_OF_EPOCH}
+ORDER BY timestamp DESC, seq DESC LIMIT 1000
+"""
+
+_TOP3 = """
+(SELECT sensor_id FROM (SELECT DISTINCT seq, sensor_id FROM readings)
+ GROUP BY sensor_id ORDER BY count(*) DESC, sensor_id LIMIT 3)
+"""
+
+_STACKED = f"""
+(SELECT sensor_id AS label, CAST(floor(timestamp * 1000) AS BIGINT) AS epoch_ms,
+        voltage AS value, seq
+ FROM {_DEDUPED} WHERE sensor_id IN {_TOP3} AND voltage IS NOT NULL)
+"""
+
+COMPARE_SERIES_SQL = f"SELECT label, epoch_ms, value FROM {_STACKED}"
+
+COMPARE_SERIES_WIDE_SQL = f"""
+WITH lab AS (SELECT sensor_id, row_number() OVER (ORDER BY sensor_id) AS k FROM {_TOP3}),
+s AS (SELECT st.*, lab.k FROM {_STACKED} st JOIN lab ON st.label = lab.sensor_id)
+SELECT CASE WHEN epoch_ms BETWEEN -62135596800000 AND 253402300799999
+         THEN make_timestamptz(epoch_ms * 1000) END AS time,
+  coalesce(arg_max(value, seq) FILTER (WHERE k = 1), 0.0) AS s1,
+  coalesce(arg_max(value, seq) FILTER (WHERE k = 2), 0.0) AS s2,
+  coalesce(arg_max(value, seq) FILTER (WHERE k = 3), 0.0) AS s3
+FROM s GROUP BY epoch_ms
+"""
+
+_BASELINE = f"""
+(SELECT make_timestamptz(CAST(floor(timestamp / 60) * 60 AS BIGINT) * 1000000) AS bucket_start,
+        sensor_id, avg(voltage) AS mean_voltage
+ FROM (SELECT DISTINCT * FROM readings
+       WHERE timestamp >= {AS_OF_EPOCH} - 604800 AND timestamp <= {AS_OF_EPOCH})
+ GROUP BY ALL)
+"""
+
+TRAINING_BASELINE_SQL = f"SELECT * FROM {_BASELINE} ORDER BY bucket_start, sensor_id"
+
+BASELINE_SUMMARY_SQL = f"""
+SELECT sensor_id, avg(mean_voltage) AS mean_of_buckets, max(mean_voltage) AS max_of_buckets,
+  min(mean_voltage) AS min_of_buckets, count(mean_voltage) AS buckets
+FROM {_BASELINE} WHERE mean_voltage IS NOT NULL GROUP BY sensor_id
+"""
+
+_RULE_SCORED = f"""
+(SELECT seq, sensor_id, event_time, voltage, frequency, current, anomaly_iforest, anomaly_svm,
+   anomaly_lstm, votes AS alert_votes,
+   CASE WHEN votes >= 2 THEN 'CRITICAL' WHEN votes = 1 THEN 'WARNING' ELSE 'NORMAL' END AS severity
+ FROM (SELECT *, CAST(anomaly_iforest AS INTEGER) + CAST(anomaly_svm AS INTEGER)
+                 + CAST(anomaly_lstm AS INTEGER) AS votes
+       FROM (SELECT seq, sensor_id, {event_time('timestamp')} AS event_time, voltage, frequency,
+               current,
+               coalesce(NOT isnan(voltage) AND voltage >= 240, false)
+                 OR coalesce(NOT isnan(current) AND current >= 40, false) AS anomaly_iforest,
+               coalesce(upper(trim(status, {WS})) = 'FAULT', false) AS anomaly_svm,
+               coalesce(NOT isnan(frequency) AND frequency >= 50.05, false) AS anomaly_lstm
+             FROM {DISTINCT_READINGS} WHERE timestamp IS NOT NULL)))
+"""
+
+RULE_FLAG_SEVERITY_SQL = f"SELECT * FROM {_RULE_SCORED}"
+
+SELECT_ALERTS_SQL = f"""
+SELECT seq, sensor_id, event_time, voltage AS voltage_val, frequency AS freq_val,
+  current AS curr_val, severity, '' AS correlated_log
+FROM {_RULE_SCORED} WHERE severity <> 'NORMAL'
+"""
+
+TO_POINTS_SQL = f"""
+SELECT seq, 'grid_metrics' AS measurement, sensor_id, severity, point_time, field, value FROM (
+  SELECT seq, sensor_id, severity, event_time AS point_time,
+    CAST(voltage AS DOUBLE) AS voltage, CAST(frequency AS DOUBLE) AS frequency,
+    CAST(current AS DOUBLE) AS current,
+    CAST(CAST(anomaly_iforest AS INTEGER) AS DOUBLE) AS anomaly_iforest,
+    CAST(CAST(anomaly_svm AS INTEGER) AS DOUBLE) AS anomaly_svm,
+    CAST(CAST(anomaly_lstm AS INTEGER) AS DOUBLE) AS anomaly_lstm,
+    CAST(alert_votes AS DOUBLE) AS alert_votes, 0.0::DOUBLE AS has_manual_correlation
+  FROM {_RULE_SCORED})
+UNPIVOT INCLUDE NULLS (value FOR field IN (voltage, frequency, current, anomaly_iforest,
+  anomaly_svm, anomaly_lstm, alert_votes, has_manual_correlation))
+"""
+
+CORRELATE_OPERATOR_LOGS_SQL = f"""
+WITH re AS (SELECT seq, sensor_id, {event_time('timestamp')} AS event_time
+            FROM (SELECT DISTINCT seq, sensor_id, timestamp FROM readings
+                  WHERE timestamp IS NOT NULL)),
+n AS (SELECT DISTINCT {event_time('timestamp')} AS nt, log_message FROM operator_log
+      WHERE timestamp IS NOT NULL AND log_message IS NOT NULL),
+m AS (SELECT re.seq, max({{'t': n.nt, 'm': n.log_message}}) AS best
+      FROM re JOIN n ON n.nt >= re.event_time - INTERVAL 5 MINUTE AND n.nt <= re.event_time
+      GROUP BY re.seq)
+SELECT re.seq, re.sensor_id, re.event_time, coalesce(m.best.m, '') AS correlated_log,
+  CASE WHEN m.seq IS NULL THEN 0 ELSE 1 END AS has_manual_correlation
+FROM re LEFT JOIN m ON re.seq = m.seq
+"""
