@@ -111,7 +111,7 @@ def _rows(rows, feats) -> np.ndarray:
 
 
 def fit_one_class_svm(scaled: DataFrame, n_rows: int, nu: float = 0.01, gamma: float = 0.1,
-                      landmarks: int = 300, max_iter: int = 15, tol: float = 1e-4,
+                      landmarks: int = 300, max_iter: int = 12, tol: float = 1e-4,
                       seed: int = 42, features=FEATURES, id_col: str = "seq",
                       accuracy: int = 100000) -> OneClassSVM:
     """Fit on every row of ``scaled``; only m-vectors and m landmark rows reach the driver."""

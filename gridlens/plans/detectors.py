@@ -47,16 +47,14 @@ def _scaled_training(spark, base_dir, bundle):
     return apply_scaler(rows, bundle.scaler)
 
 
-def train_detectors(spark: SparkSession, base_dir: str, min_rows: int = 1000,
-                    epochs: int = 10, seed: int = 42) -> DataFrame:
-    """Train and save the bundle; returns one summary row per component."""
-    folder = job_folder(spark, "train_detectors")
-    b = pipeline.train_bundle(tables.readings(spark, base_dir), folder, min_rows=min_rows,
-                              seed=seed, epochs=epochs)
+def train_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(Re)train the stored bundle for these tables; one summary row per component."""
+    b = trained_bundle(spark, base_dir, retrain=True)
+    folder = _model_folder(spark, base_dir)
     last = b.lstm_history[-1] if b.lstm_history else (0, float("nan"), float("nan"))
     rows = [
         ("scaler", int(b.scaler.n), 6, None, folder),
-        ("isolation_forest", int(b.scaler.n), int((b.forest.feature >= -1).sum()),
+        ("isolation_forest", int(b.scaler.n), int(b.forest.feature.size),
          float(b.forest.threshold_score), folder),
         ("one_class_svm", int(b.scaler.n), int(b.svm.beta.size * 4 + 1), float(b.svm.rho), folder),
         ("lstm_autoencoder", None, lstm.SIZE if b.lstm is not None else 0, float(last[2]), folder),
