@@ -14,11 +14,13 @@ QUARANTINE_REASONS = ("null_sensor_id", "null_timestamp", "null_metric", "bad_me
 def distinct_by_seq(readings: DataFrame) -> DataFrame:
     """One row per ``seq``.
 
-    Rows sharing a ``seq`` are copies of one appended batch, so any of them
-    stands for all. Apply filters before this call so that they reach the scan
-    and shrink the shuffle.
+    Rows sharing a ``seq`` are copies of one appended batch (identical in every
+    column), so a whole-row ``distinct`` removes exactly the copies. It plans
+    as a hash aggregate with no buffers and combines on the map side, where a
+    keyed ``dropDuplicates`` would sort. Apply filters before this call so
+    that they reach the scan and shrink the shuffle.
     """
-    return readings.dropDuplicates(["seq"])
+    return readings.distinct()
 
 
 def with_event_time(df: DataFrame, seconds: str = "timestamp", name: str = "event_time") -> DataFrame:
