@@ -10,7 +10,7 @@ from gridlens.functions.times import clock_text, iso_text, parse_iso
 from gridlens.operators import alerts as ops
 from gridlens.operators.history import filter_sensors, newest
 from gridlens.schemas import ALERT_COLUMNS, MANUAL_LOG
-from gridlens.plans.reference_sql import WS, decimal_text, event_time as _et
+from gridlens.plans.expected_sql import WS, decimal_text, event_time as _et
 from gridlens.session import job_folder
 from gridlens.sources import tables
 from gridlens.sources.sinks import land
@@ -104,7 +104,7 @@ def alert_replay_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return ops.replay_audit(tables.alert_log(spark, base_dir))
 
 
-# Reference SQL (DuckDB) for the default parameters of the jobs above.
+# Expected-result SQL (DuckDB) for the default parameters of the jobs above.
 
 _ISO = ("strftime(timezone('UTC', event_time), '%Y-%m-%dT%H:%M:%S.%f') || '+00:00'")
 

@@ -1,4 +1,4 @@
-"""Shared fragments for the reference SQL that states what each job returns.
+"""Shared fragments for the expected-result SQL that states what each job returns.
 
 The statements run on DuckDB over views named after the stored tables. They
 are the tests' independent statement of each job's result, written the

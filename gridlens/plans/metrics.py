@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridlens.operators import buckets, history, latest, points
 from gridlens.plans import DEFAULT_AS_OF
 from gridlens.plans.ingest import parse_sensor_messages
-from gridlens.plans.reference_sql import AS_OF_US, ts_us
+from gridlens.plans.expected_sql import AS_OF_US, ts_us
 from gridlens.session import job_folder
 from gridlens.sources import tables
 from gridlens.sources.sinks import land
@@ -110,7 +110,7 @@ def sensor_detail_chart(spark: SparkSession, base_dir: str, sensor_id: str = HOT
     return latest.extent_columns(agg, [], empty_low=200.0, empty_high=240.0)
 
 
-# Reference SQL (DuckDB) for the default parameters of the jobs above.
+# Expected-result SQL (DuckDB) for the default parameters of the jobs above.
 
 _RANGE_15 = (f"measurement = 'grid_metrics' AND point_time >= {ts_us(AS_OF_US - 900_000_000)} "
              f"AND point_time <= {ts_us(AS_OF_US)}")

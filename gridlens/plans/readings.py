@@ -13,7 +13,7 @@ from gridlens.operators.cleaning import dedupe_readings as dedupe, distinct_by_s
 from gridlens.operators.correlate import latest_note_asof
 from gridlens.operators.points import to_points as long_points
 from gridlens.plans import DEFAULT_AS_OF
-from gridlens.plans.reference_sql import AS_OF_EPOCH, DISTINCT_READINGS, WS, event_time
+from gridlens.plans.expected_sql import AS_OF_EPOCH, DISTINCT_READINGS, WS, event_time
 from gridlens.plans.ingest import rule_flag_severity
 from gridlens.schemas import READING_COLUMNS
 from gridlens.sources import tables
@@ -137,7 +137,7 @@ def correlate_operator_logs(spark: SparkSession, base_dir: str,
                       "has_manual_correlation")
 
 
-# Reference SQL (DuckDB) for the default parameters of the jobs above.
+# Expected-result SQL (DuckDB) for the default parameters of the jobs above.
 
 VOLTAGE_BAND_SQL = f"""
 SELECT seq, sensor_id, voltage,
