@@ -35,15 +35,15 @@ class Bundle:
 
 def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
     path = path.rstrip("/")
-    bundle.scaler.to_frame(spark).write.mode("overwrite").parquet(f"{path}/scaler")
+    bundle.scaler.to_frame(spark).write.mode("errorifexists").parquet(f"{path}/scaler")
     f = bundle.forest
-    spark.createDataFrame(f.to_rows(), TREE_SCHEMA).write.mode("overwrite").parquet(f"{path}/forest")
+    spark.createDataFrame(f.to_rows(), TREE_SCHEMA).write.mode("errorifexists").parquet(f"{path}/forest")
     s = bundle.svm
     lm = [(float(a), float(b), float(c), float(w)) for (a, b, c), w in zip(s.landmarks, s.beta)]
     spark.createDataFrame(lm, "v double, f double, c double, beta double").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{path}/svm_landmarks")
+        .write.mode("errorifexists").parquet(f"{path}/svm_landmarks")
     if bundle.lstm is not None:
-        weights_frame(spark, bundle.lstm).write.mode("overwrite").parquet(f"{path}/lstm")
+        weights_frame(spark, bundle.lstm).write.mode("errorifexists").parquet(f"{path}/lstm")
     manifest = {
         "forest": {"sample_size": f.sample_size, "max_depth": f.max_depth,
                    "threshold": f.threshold_score},
@@ -53,7 +53,7 @@ def save_bundle(spark: SparkSession, bundle: Bundle, path: str) -> str:
                  "window": bundle.window, "history": bundle.lstm_history},
     }
     spark.createDataFrame([(json.dumps(manifest),)], "manifest string").coalesce(1) \
-        .write.mode("overwrite").parquet(f"{path}/manifest")
+        .write.mode("errorifexists").parquet(f"{path}/manifest")
     _LOADED.pop(path, None)
     return path
 

@@ -85,7 +85,7 @@ def notification_payloads(spark: SparkSession, base_dir: str, outbox: str | None
                           topic: str = ops.ALERT_TOPIC) -> DataFrame:
     """Payloads for every non-note alert, written to an outbox table."""
     payloads = ops.notification_payloads(tables.alert_log(spark, base_dir), topic)
-    return land(payloads, outbox or job_folder(spark, "notification_outbox"))
+    return land(payloads, outbox or f"{job_folder(spark, 'notification_outbox')}/table")
 
 
 def logs_as_alerts(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
@@ -93,9 +93,9 @@ def logs_as_alerts(spark: SparkSession, base_dir: str, target: str | None = None
 
     The stored alerts are copied to ``target`` and the note rows appended.
     """
-    path = target or job_folder(spark, "alerts_with_notes")
+    path = target or f"{job_folder(spark, 'alerts_with_notes')}/table"
     alerts = tables.alert_log(spark, base_dir).select(*ALERT_COLUMNS)
-    alerts.write.mode("overwrite").parquet(path)
+    alerts.write.mode("errorifexists").parquet(path)
     ops.notes_as_alerts(tables.operator_log(spark, base_dir)).write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*ALERT_COLUMNS)
 

@@ -7,6 +7,8 @@ workspace (``train_detectors`` writes it) and train it first when none exists.
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,13 +35,33 @@ def _model_folder(spark: SparkSession, base_dir: str) -> str:
     return job_folder(spark, f"models-{slug}", fresh=False)
 
 
+def _latest_run(spark: SparkSession, folder: str) -> str | None:
+    """The newest training run under ``folder`` whose bundle is complete."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    runs = sorted(str(st.getPath().getName()) for st in fs.listStatus(root)
+                  if st.getPath().getName().startswith("run-"))
+    for run in reversed(runs):
+        if path_exists(spark, f"{folder}/{run}/bundle/manifest/_SUCCESS"):
+            return f"{folder}/{run}"
+    return None
+
+
 def trained_bundle(spark: SparkSession, base_dir: str, retrain: bool = False) -> Bundle:
-    """The stored bundle for these tables, trained on first use."""
+    """The newest stored bundle for these tables, trained on first use.
+
+    Every training run writes its own ``run-<time>-<id>`` folder, so a
+    retrain never touches the files of an earlier run.
+    """
     folder = _model_folder(spark, base_dir)
-    if not retrain and path_exists(spark, f"{folder}/bundle/manifest"):
-        return load_bundle(spark, f"{folder}/bundle")
-    pipeline.train_bundle(tables.readings(spark, base_dir), folder, **TRAIN_DEFAULTS)
-    return load_bundle(spark, f"{folder}/bundle", refresh=True)
+    latest = None if retrain else _latest_run(spark, folder)
+    if latest is None:
+        latest = f"{folder}/run-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+        pipeline.train_bundle(tables.readings(spark, base_dir), latest, **TRAIN_DEFAULTS)
+    return load_bundle(spark, f"{latest}/bundle")
 
 
 def _scaled_training(spark, base_dir, bundle):
@@ -67,7 +89,7 @@ def train_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
 def fit_scaler(spark: SparkSession, base_dir: str, min_rows: int = 1000) -> DataFrame:
     """Fit the scaler (refusing small tables) and store it as a table."""
     scaler = fit(pipeline.training_rows(tables.readings(spark, base_dir)), min_rows)
-    return land(scaler.to_frame(spark), job_folder(spark, "scaler"))
+    return land(scaler.to_frame(spark), f"{job_folder(spark, 'scaler')}/table")
 
 
 def apply_scaler_job(spark: SparkSession, base_dir: str, min_rows: int = 1000) -> DataFrame:
@@ -145,7 +167,7 @@ def attach_sequence_flags(spark: SparkSession, base_dir: str) -> DataFrame:
 def save_and_load_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Save the bundle to a new folder, load it back, and report each component."""
     b = trained_bundle(spark, base_dir)
-    path = save_bundle(spark, b, job_folder(spark, "bundle_copy"))
+    path = save_bundle(spark, b, f"{job_folder(spark, 'bundle_copy')}/bundle")
     back = load_bundle(spark, path, refresh=True)
     probe = pipeline.training_rows(tables.readings(spark, base_dir)).limit(1000)
     before = pipeline.score_frame(probe, b).select("seq", F.col("score").alias("s0"),

@@ -61,7 +61,7 @@ def pivot_points(spark: SparkSession, base_dir: str) -> DataFrame:
 def metrics_last_write(spark: SparkSession, base_dir: str, target: str | None = None) -> DataFrame:
     """The metrics store as its writer promises, landed partitioned by date."""
     last = points.last_writes(tables.metric_points(spark, base_dir))
-    path = target or job_folder(spark, "metrics_last_write")
+    path = target or f"{job_folder(spark, 'metrics_last_write')}/table"
     landed = land(last.withColumn("date", F.to_date(F.col("point_time"))), path,
                   partition_by=["date"])
     return landed.select("measurement", "sensor_id", "severity", "point_time", "field",

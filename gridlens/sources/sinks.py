@@ -1,9 +1,10 @@
 """Sinks that land tables so that a replayed or retried batch writes nothing twice.
 
-Every write goes to a folder owned by one batch (``batch_id=<n>``) and
-replaces it. A retried micro-batch, or a batch replayed after a restart from
-the checkpoint, overwrites its own folder instead of appending again. Write
-errors propagate, so a failed sink fails the micro-batch.
+Every write goes to a folder owned by one batch (``batch_id=<n>``). A batch
+whose folder is already committed (it holds ``_SUCCESS``) is skipped, so a
+micro-batch replayed after a restart from the checkpoint adds nothing; an
+attempt that failed before its commit left no visible files. Nothing is
+deleted. Write errors propagate, so a failed sink fails the micro-batch.
 """
 
 from __future__ import annotations
@@ -15,19 +16,28 @@ from pyspark.sql import functions as F
 def write_batch(df: DataFrame, table_path: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
     """Replace the folder of one batch of ``table_path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    target = f"{table_path.rstrip('/')}/batch_id={int(batch_id)}"
+    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+        return
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{table_path.rstrip('/')}/batch_id={int(batch_id)}")
+    writer.parquet(target)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
 def land(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` to ``path`` (replacing it) and return a reader of what was written.
+    """Write ``df`` to ``path`` (which must not exist) and return a reader of it.
 
     Jobs whose result is a stored table return the stored rows, so callers see
     exactly what the table holds and the plan is not computed twice.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
