@@ -16,7 +16,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 
-CACHE_BYTES = 250_000_000
+CACHE_BYTES = 80_000_000
 ENTRY_BYTES = 200
 # str.split() also cuts at these four control characters, which are not white space to a tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")

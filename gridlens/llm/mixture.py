@@ -117,8 +117,9 @@ def place(mix: Mix) -> Column:
 def cutoffs(counted: DataFrame, folder: str, mix: Mix) -> DataFrame:
     """For each leaf the number of whole passes, and the last place in the pass that follows.
 
-    The order is summed over slices first and then within each slice, so that no
-    task has to order a whole leaf.
+    The text that crosses the budget is used if at least half of it fits. The order
+    is summed over slices first and then within each slice, so that no task has to
+    order a whole leaf.
     """
     leaves = land(counted.groupBy("path").agg(F.sum("tokens").alias("tokens")),
                   f"{folder}/leaf-tokens")
@@ -134,7 +135,8 @@ def cutoffs(counted: DataFrame, folder: str, mix: Mix) -> DataFrame:
                                   .rangeBetween(Window.unboundedPreceding, Window.currentRow))
     fits = (placed.join(slices.select("path", "slice", before.alias("before")), ["path", "slice"])
             .withColumn("spent", F.col("before") + so_far)
-            .filter(F.col("spent") <= F.col("budget") - F.col("epochs") * F.col("leaf_tokens"))
+            .filter(F.col("spent") - F.col("tokens") / 2
+                    <= F.col("budget") - F.col("epochs") * F.col("leaf_tokens"))
             .groupBy("path").agg(F.max("place").alias("last_place")))
     return plans.join(fits, "path", "left")
 

@@ -26,6 +26,7 @@ HALF = 32                  # filter positions in half a chunk
 HALF_BYTES = HALF * STRIDE
 BLOCK_HALVES = 16_384      # halves held in memory at once, about 1 MB of text
 GOOD = 0.7
+LEAST_STEPS = 300          # a small sample is gone through more often
 
 
 @dataclass
@@ -143,7 +144,9 @@ def fit(texts: list[str], good: list[int], epochs: int = 12, batch: int = 32,
     weight = np.where(y == 1, 0.5 / share, 0.5 / (1 - share)).astype(np.float32)
     first, second, step = ([np.zeros_like(a) for a in net.arrays()],
                            [np.zeros_like(a) for a in net.arrays()], 0)
-    steps = epochs * -(-len(codes) // batch)
+    batches = -(-len(codes) // batch)
+    epochs = max(epochs, -(-LEAST_STEPS // batches))
+    steps = epochs * batches
     for _ in range(epochs):
         order = rng.permutation(len(codes))
         for i in range(0, len(order), batch):
@@ -191,8 +194,14 @@ def quality_score(net: Network, text: Column) -> Column:
 
 
 def keep_good(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that a classifier trained on ``marks`` takes for good."""
-    net = fit(*training_sample(docs, marks))
+    """The rows of ``docs`` that a classifier trained on ``marks`` takes for good.
+
+    Without labels there is nothing to go by, and all rows stay.
+    """
+    texts, good = training_sample(docs, marks)
+    if not texts:
+        return docs
+    net = fit(texts, good)
     return docs.filter(quality_score(net, docs["text"]) >= GOOD)
 
 

@@ -36,11 +36,12 @@ def file_bytes(doc_ids: list[int], tokens: list[bytes], dtype: np.dtype, length:
     rows = -(-len(ids) // length)
     padded = np.zeros(rows * length, dtype)
     padded[:len(ids)] = ids
+    mask = np.zeros(len(padded), bool)
+    mask[:len(ids)] = True
     index = pa.record_batch({"doc_id": pa.array(doc_ids, pa.int64()), "n_tokens": pa.array(
         [len(t) // dtype.itemsize for t in tokens], pa.int64())})
     columns = {"ids": pa.FixedSizeListArray.from_arrays(pa.array(padded), length),
-               "mask": pa.FixedSizeListArray.from_arrays(
-                   pa.array(np.arange(len(padded)) < len(ids)), length)}
+               "mask": pa.FixedSizeListArray.from_arrays(pa.array(mask), length)}
     batch = pa.record_batch(columns).replace_schema_metadata(
         {"place": json.dumps(place), "documents": table_bytes(index)})
     return table_bytes(batch)
@@ -54,7 +55,7 @@ def table_bytes(batch: pa.RecordBatch) -> bytes:
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, length: int = 2048,
-                      tokens_per_file: int = 1 << 22) -> None:
+                      tokens_per_file: int = 1 << 20) -> None:
     """Encode ``docs`` (doc_id, text) and write the files to the new folder ``path``.
 
     Each text is followed by the end id; a null text has only that. A file is
