@@ -46,7 +46,6 @@ def sensor_history(points: DataFrame, sensor_id: str, as_of, seconds: float = 36
     rows = filter_sensors(points.filter(F.col("measurement") == METRICS_MEASUREMENT),
                           equals=sensor_id)
     rows = range_filter(rows, "point_time", as_of, seconds, end_inclusive=False)
-    rows = rows.filter(F.col("field").isin("voltage", "current", "frequency"))
     wide = rows.groupBy("point_time", "severity").agg(
         *[F.coalesce(latest_field(f), F.lit(0.0)).alias(f)
           for f in ("voltage", "current", "frequency")])

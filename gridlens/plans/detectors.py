@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridlens.functions.times import epoch_to_timestamp
 from gridlens.models import iforest, lstm, ocsvm, pipeline
 from gridlens.models.bundle import Bundle, load_bundle, save_bundle
 from gridlens.models.scaler import SCALED, apply_scaler, fit_scaler as fit
@@ -160,7 +161,7 @@ def attach_sequence_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     readings = tables.readings(spark, base_dir)
     flags = pipeline.sequence_flags(readings, b)
     times = pipeline.training_rows(readings).select(
-        "seq", F.timestamp_micros(F.round(F.col("timestamp") * 1e6).cast("long")).alias("event_time"))
+        "seq", epoch_to_timestamp("timestamp").alias("event_time"))
     return flags.join(times, "seq").select("seq", "sensor_id", "event_time", "anomaly_lstm")
 
 

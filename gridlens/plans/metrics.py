@@ -215,7 +215,6 @@ _HISTORY = f"""
  FROM metric_points
  WHERE measurement = 'grid_metrics' AND sensor_id = '{HOT_SENSOR}'
    AND point_time >= {ts_us(AS_OF_US - 3_600_000_000)} AND point_time < {ts_us(AS_OF_US)}
-   AND field IN ('voltage', 'current', 'frequency')
  GROUP BY point_time, severity)
 """
 

@@ -8,7 +8,7 @@ streaming jobs.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from gridlens.functions.times import epoch_to_timestamp
 from gridlens.schemas import FEED, NOTES_TOPIC, OPERATOR_NOTE, SENSOR_MESSAGE, SENSOR_TOPIC
+from gridlens.sources.sinks import is_folder
 
 CORRUPT = "_corrupt_record"
 RECORD_KEY = ["part_no", "msg_offset"]
@@ -37,7 +38,7 @@ class FeedSource:
     servers: str | None = None
     topics: tuple[str, ...] = (SENSOR_TOPIC, NOTES_TOPIC)
     starting_offsets: str = "earliest"
-    fail_on_data_loss: bool = False
+    fail_on_data_loss: bool = True
     max_per_trigger: int | None = None
     options: dict[str, str] = field(default_factory=dict)
 
@@ -58,6 +59,8 @@ def read_feed_stream(spark: SparkSession, source: FeedSource) -> DataFrame:
             F.col("offset").alias("msg_offset"), F.col("timestamp").alias("broker_time"),
             F.col("value").alias("payload"))
     reader = spark.readStream.schema(FEED)
+    if source.glob and is_folder(spark, table := f"{source.path.rstrip('/')}/{source.glob}"):
+        source = replace(source, path=table, glob=None)
     if source.glob:
         reader = reader.option("pathGlobFilter", source.glob)
     if source.max_per_trigger:
@@ -86,20 +89,19 @@ def _decode(df: DataFrame, schema) -> DataFrame:
     A record whose fields have the wrong JSON type is still an object: the
     parser marks it corrupt but keeps the good fields, and the key listing
     (a strict JSON reader) confirms it is an object. Bare ``NaN`` numbers are
-    accepted by the parser and kept as NaN.
+    accepted by the parser and kept as NaN. The struct comes from a generator, so
+    that filters and columns above it don't each repeat the parsing.
     """
     with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     text = _payload_text(F.col("payload"))
     msg = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT,
                                            "mode": "PERMISSIVE"})
     base = decode_outcome("payload")
-    out = df.withColumn("_text_ok", base.isNull()).withColumn(
-        "_msg", F.when(F.col("_text_ok"), msg))
+    out = df.select("*", F.inline(F.array(F.struct(F.when(base.isNull(), msg).alias("_msg")))))
     is_object = F.col("_msg").isNotNull() & (
         F.col(f"_msg.{CORRUPT}").isNull() | F.json_object_keys(text).isNotNull())
-    return (out.withColumn("reject_reason", F.coalesce(
-                base, F.when(~is_object, F.lit("not_json_object"))))
-            .drop("_text_ok"))
+    return out.withColumn("reject_reason", F.coalesce(
+        base, F.when(~is_object, F.lit("not_json_object"))))
 
 
 def decode_sensor_messages(feed: DataFrame) -> DataFrame:

@@ -31,6 +31,14 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, such as a table stored as several files."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
+
+
 def land(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` to ``path`` (which must not exist) and return a reader of it.
 
@@ -46,9 +54,7 @@ def land(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Dat
 
 def read_landed(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a table written by :func:`write_batch`, or an empty one if none exists."""
-    import os
-    local = path.removeprefix("file:")
-    if path.startswith(("/", "file:")) and not os.path.exists(local):
+    if not _exists(spark, path):
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
