@@ -22,7 +22,7 @@ from gridlens.session import job_folder
 from gridlens.sources.sinks import land
 
 LEVELS = ("domain", "lang", "source")
-SLICES = 1024              # a leaf's random order is summed in so many slices
+SLICE_SHIFT = 54           # a leaf's random order is summed in 2**(64 - 54) slices
 NO_VALUE = "(none)"
 
 
@@ -118,8 +118,8 @@ def cutoffs(counted: DataFrame, folder: str, mix: Mix) -> DataFrame:
     """For each leaf the number of whole passes, and the last place in the pass that follows.
 
     The text that crosses the budget is used if at least half of it fits. The order
-    is summed over slices first and then within each slice, so that no task has to
-    order a whole leaf.
+    is summed over slices first, and then only within the slice in which the leaf's
+    budget ends, so that no task has to order a whole leaf.
     """
     leaves = land(counted.groupBy("path").agg(F.sum("tokens").alias("tokens")),
                   f"{folder}/leaf-tokens")
@@ -127,18 +127,24 @@ def cutoffs(counted: DataFrame, folder: str, mix: Mix) -> DataFrame:
         "path", F.col("tokens").alias("leaf_tokens"), "budget",
         F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int").alias("epochs")),
         f"{folder}/leaf-budgets")
+    rest = F.col("budget") - F.col("epochs") * F.col("leaf_tokens")
     placed = (counted.join(plans, "path").withColumn("place", place(mix))
-              .withColumn("slice", F.shiftright("place", 54)))
+              .withColumn("slice", F.shiftright("place", SLICE_SHIFT)))
     slices = placed.groupBy("path", "slice").agg(F.sum("tokens").alias("n"))
     before = F.sum("n").over(Window.partitionBy("path").orderBy("slice")) - F.col("n")
-    so_far = F.sum("tokens").over(Window.partitionBy("path", "slice").orderBy("place")
+    ends = land(slices.withColumn("before", before).join(plans, "path").filter(F.col("before") <= rest)
+                .groupBy("path").agg(F.max(F.struct("slice", "before")).alias("end"))
+                .select("path", "end.slice", "end.before"), f"{folder}/end-slices")
+    so_far = F.sum("tokens").over(Window.partitionBy("path").orderBy("place")
                                   .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    fits = (placed.join(slices.select("path", "slice", before.alias("before")), ["path", "slice"])
+    fits = (placed.join(ends, ["path", "slice"])
             .withColumn("spent", F.col("before") + so_far)
-            .filter(F.col("spent") - F.col("tokens") / 2
-                    <= F.col("budget") - F.col("epochs") * F.col("leaf_tokens"))
-            .groupBy("path").agg(F.max("place").alias("last_place")))
-    return plans.join(fits, "path", "left")
+            .filter(F.col("spent") - F.col("tokens") / 2 <= rest)
+            .groupBy("path").agg(F.max("place").alias("fit")))
+    # where no text of the slice fits, the pass ends just before the slice
+    slice_start = F.when(F.col("before") > 0, F.shiftleft("slice", SLICE_SHIFT) - 1)
+    return (plans.join(ends, "path", "left").join(fits, "path", "left")
+            .select(*plans.columns, F.coalesce("fit", slice_start).alias("last_place")))
 
 
 def mix_documents(docs: DataFrame, folder: str, mix: Mix, tokenizer: str) -> DataFrame:
