@@ -37,6 +37,7 @@ BASE = 0x5851F42D4C957F2D
 MIX = np.uint64(0x9E3779B97F4A7C15)
 WORDS_AT_ONCE = 100_000
 BLOCK = 512                # documents that one task holds to compare others with
+SLICES = 64                # the copies of one text are joined in so many slices
 
 SIGNATURES = "doc_id long, set_id binary, n_shingles long, bands array<long>"
 LINKS = "a long, b long"
@@ -287,14 +288,26 @@ def near_duplicates(docs: DataFrame, folder: str, rule: Rule = Rule()) -> DataFr
     roots = connected_components(close, f"{folder}/stars")
     rest = land(compare(blocks(met, roots), texts, rule), f"{folder}/block-links")
     roots = connected_components(close.union(rest), f"{folder}/all")
-    return (signed.select("doc_id", "set_id", "n_shingles")
-            .join(sets, "set_id", "left").join(roots, "node", "left")
+    named = (sets.join(roots, "node", "left")
+             .select("set_id", F.coalesce("root", "node").alias("found")))
+    return (with_group(signed.select("doc_id", "set_id", "n_shingles"), named)
             .select("doc_id", "n_shingles",
-                    F.when(F.col("n_shingles") > 0, F.coalesce("root", "node", "doc_id"))
+                    F.when(F.col("n_shingles") > 0, F.coalesce("found", "doc_id"))
                     .otherwise(F.col("doc_id")).alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
+def with_group(rows: DataFrame, named: DataFrame) -> DataFrame:
+    """Adds ``found`` of each row's set, where one set may be that of a third of all rows.
+
+    The row of a set in ``named`` is repeated for each slice its copies lie in, so
+    that the copies are joined by several tasks.
+    """
+    sliced = rows.withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(SLICES)))
+    places = sliced.select("set_id", "slice").distinct().join(named, "set_id")
+    return sliced.join(places, ["set_id", "slice"], "left")
+
+
 def keep_one_of_each(docs: DataFrame, folder: str, rule: Rule = Rule()) -> DataFrame:
     """The documents that represent their group of near duplicates, with their columns."""
     kept = near_duplicates(docs, folder, rule).filter("kept").select("doc_id").distinct()
