@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from gridlens.functions.times import epoch_to_timestamp
 from gridlens.models import iforest, lstm, ocsvm, pipeline
 from gridlens.models.bundle import Bundle, load_bundle, save_bundle
+from gridlens.models.limits import limit_bundle
 from gridlens.models.scaler import SCALED, apply_scaler, fit_scaler as fit
 from gridlens.operators.sequences import split_windows
+from gridlens.plans.readings import CORRELATE_OPERATOR_LOGS_SQL, DEDUPE_READINGS_SQL
 from gridlens.session import job_folder
 from gridlens.sources import tables
 from gridlens.sources.sinks import land
@@ -200,6 +202,14 @@ def score_readings(spark: SparkSession, base_dir: str, tolerance_minutes: float
     return scored.select(*SCORE_COLUMNS)
 
 
+def score_with_limits(spark: SparkSession, base_dir: str, tolerance_minutes: float = 5) -> DataFrame:
+    """Score the training table with plain limits, before any detector has been trained."""
+    scored = pipeline.score_readings(tables.readings(spark, base_dir),
+                                     tables.operator_log(spark, base_dir), limit_bundle(),
+                                     tolerance_minutes * 60)
+    return scored.select(*SCORE_COLUMNS)
+
+
 def fault_detection_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Confusion counts, precision and recall of each detector and of the severity grade."""
     b = trained_bundle(spark, base_dir)
@@ -240,3 +250,30 @@ def detector_flag_rate(spark: SparkSession, base_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col("flag").cast("long")).alias("flagged"))
             .withColumn("rate", F.col("flagged") / F.col("rows"))
             .select("detector", "split", "rows", "flagged", "rate"))
+
+
+# Expected-result SQL (DuckDB) for the scores under plain limits.
+SCORE_WITH_LIMITS_SQL = f"""
+WITH note AS ({CORRELATE_OPERATOR_LOGS_SQL}),
+good AS (
+  SELECT DISTINCT seq, sensor_id, timestamp, (voltage - 230.005) / 9.7 AS v,
+    (frequency - 50.0005) / 0.051 AS f, (current - 16.005) / 9.1 AS c
+  FROM readings
+  WHERE sensor_id IS NOT NULL AND timestamp IS NOT NULL
+    AND isfinite(voltage) AND isfinite(frequency) AND isfinite(current)),
+window_end AS (
+  SELECT seq, count(*) OVER w AS n, avg((abs(v) + abs(f) + abs(c)) / 3) OVER w AS error
+  FROM good WHERE seq IN (SELECT seq FROM ({DEDUPE_READINGS_SQL}))
+  WINDOW w AS (PARTITION BY sensor_id ORDER BY timestamp, seq ROWS 9 PRECEDING)),
+flag AS (
+  SELECT seq, sensor_id, v >= 2 OR c >= 3 AS anomaly_iforest,
+    exp(-0.1 * (v * v + f * f + c * c)) <= 0.5 AS anomaly_svm,
+    coalesce(n = 10 AND error > 0.75, false) AS anomaly_lstm
+  FROM good LEFT JOIN window_end USING (seq)),
+voted AS (SELECT *, anomaly_iforest::INT + anomaly_svm::INT + anomaly_lstm::INT AS votes FROM flag)
+SELECT seq, voted.sensor_id, event_time, anomaly_iforest, anomaly_svm, anomaly_lstm,
+  votes AS alert_votes,
+  CASE WHEN votes >= 2 THEN 'CRITICAL' WHEN votes = 1 THEN 'WARNING' ELSE 'NORMAL' END AS severity,
+  correlated_log, has_manual_correlation
+FROM voted JOIN note USING (seq)
+"""
