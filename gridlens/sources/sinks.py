@@ -1,34 +1,55 @@
 """Sinks that land tables so that a replayed or retried batch writes nothing twice.
 
-Every write goes to a folder owned by one batch (``batch_id=<n>``). A batch
-whose folder is already committed (it holds ``_SUCCESS``) is skipped, so a
-micro-batch replayed after a restart from the checkpoint adds nothing; an
-attempt that failed before its commit left no visible files. Nothing is
-deleted. Write errors propagate, so a failed sink fails the micro-batch.
+Every write goes to a new folder of its own, ``batch_id=<n>/attempt=<id>``, and
+counts once it is committed (it holds ``_SUCCESS``). A batch with a committed
+attempt is skipped, so a micro-batch replayed after a restart adds nothing, and
+readers pass over an attempt that was interrupted, even halfway through its
+commit. Nothing is deleted. Write errors propagate, so a failed sink fails the
+micro-batch.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int,
                 partition_by: list[str] | None = None) -> None:
-    """Replace the folder of one batch of ``table_path`` with ``df``."""
-    target = f"{table_path.rstrip('/')}/batch_id={int(batch_id)}"
-    if _exists(df.sparkSession, f"{target}/_SUCCESS"):
+    """Add ``df`` to a table as the rows of one batch, unless they are there already."""
+    batch = f"{table_path.rstrip('/')}/batch_id={int(batch_id)}"
+    if committed(df.sparkSession, f"{batch}/attempt=*"):
         return
-    writer = df.write.mode("append")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(target)
+    writer.parquet(f"{batch}/attempt=a{uuid.uuid4().hex[:12]}")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def committed(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write was completed."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    fs = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [found.getPath().getParent().toString() for found in fs.globStatus(marker) or []]
+
+
+def unseen(batch: DataFrame, batch_id: int, tables: list[str]) -> DataFrame:
+    """The records of a micro-batch that no earlier batch has landed in ``tables``.
+
+    Only landed records within the batch's range of offsets are compared.
+    """
+    spark = batch.sparkSession
+    low, high = batch.agg(F.min("msg_offset"), F.max("msg_offset")).first()
+    if low is None:
+        return batch
+    for table in tables:
+        landed = (read_landed(spark, table, "part_no int, msg_offset long")
+                  .filter((F.col("batch_id") < batch_id) & F.col("msg_offset").between(low, high)))
+        batch = batch.join(landed.select("part_no", "msg_offset"), ["part_no", "msg_offset"],
+                           "left_anti")
+    return batch
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -54,8 +75,9 @@ def land(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Dat
 
 def read_landed(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a table written by :func:`write_batch`, or an empty one if none exists."""
-    if not _exists(spark, path):
+    batches = committed(spark, f"{path}/batch_id=*/attempt=*")
+    if not batches:
         if schema is None:
             raise FileNotFoundError(path)
         return spark.createDataFrame([], schema).withColumn("batch_id", F.lit(None).cast("long"))
-    return spark.read.parquet(path)
+    return spark.read.option("basePath", path).parquet(*batches).drop("attempt")

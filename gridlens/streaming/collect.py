@@ -1,8 +1,8 @@
 """Landing the feed: sensor records into the training table, notes into a notes table.
 
-Each micro-batch: drop re-read copies of a record within the batch, decode,
-skip the batch if it is empty, write decoded rows and quarantined records to
-their own ``batch_id`` folders (replaced on replay), and log the counts.
+Each micro-batch: drop copies of a record, in the batch or landed by an earlier
+one, decode, skip the batch if it is empty, write decoded rows and quarantined
+records to folders of the batch (once, also on replay), and log the counts.
 Offsets live in the checkpoint, so a restart resumes where the last
 committed batch ended.
 """
@@ -15,13 +15,17 @@ from pyspark.sql import functions as F
 from gridlens.schemas import NOTES_TOPIC, SENSOR_TOPIC
 from gridlens.sources.feed import (RECORD_KEY, FeedSource, decode_operator_notes,
                                    decode_sensor_messages, read_feed_stream)
-from gridlens.sources.sinks import write_batch
+from gridlens.sources.sinks import read_landed, unseen, write_batch
 from gridlens.streaming.sinks import run_until_done
 
 TRAINING_COLUMNS = ["part_no", "msg_offset", "sensor_id", "timestamp", "voltage", "frequency",
                     "current", "status"]
 NOTE_COLUMNS = ["part_no", "msg_offset", "operator_id", "timestamp", "event_time",
                 "log_message", "type"]
+SENSOR_TABLE = ("part_no int, msg_offset long, sensor_id string, timestamp double, voltage double, "
+                "frequency double, current double, status string")
+NOTE_TABLE = ("part_no int, msg_offset long, operator_id string, timestamp double, "
+              "event_time timestamp, log_message string, type string")
 
 
 def _collector(kind: str, table: str, quarantine: str, batch_log: str):
@@ -29,7 +33,8 @@ def _collector(kind: str, table: str, quarantine: str, batch_log: str):
     columns = TRAINING_COLUMNS if kind == "sensor" else NOTE_COLUMNS
 
     def land_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = decode(batch.dropDuplicates(RECORD_KEY)).persist()
+        new = unseen(batch, batch_id, [table, quarantine])
+        decoded = decode(new.dropDuplicates(RECORD_KEY)).persist()
         try:
             counts = decoded.agg(F.count(F.lit(1)).alias("records"),
                                  F.sum(F.col("parse_ok").cast("long")).alias("landed")).first()
@@ -74,6 +79,7 @@ def collect(spark: SparkSession, source: FeedSource, kind: str, folder: str) ->
 
 
 def landed_table(spark: SparkSession, folder: str, kind: str = "sensor") -> DataFrame:
+    """The rows landed so far; none if the feed held no record of this kind."""
+    fields = SENSOR_TABLE if kind == "sensor" else NOTE_TABLE
     columns = TRAINING_COLUMNS if kind == "sensor" else NOTE_COLUMNS
-    from gridlens.sources.sinks import read_landed
-    return read_landed(spark, f"{folder}/table").select(*columns)
+    return read_landed(spark, f"{folder}/table", fields).select(*columns)

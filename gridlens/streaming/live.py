@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.display import fill_status
 from gridlens.functions.times import epoch_millis_floor
 from gridlens.schemas import METRICS_MEASUREMENT
-from gridlens.sources.sinks import write_batch
+from gridlens.sources.sinks import is_folder, read_landed, write_batch
 from gridlens.streaming.scoring import decoded_sensor_stream
 from gridlens.streaming.sinks import read_latest, run_until_done
 
@@ -129,7 +129,7 @@ def bucket_batch_function(folder: str, bucket_seconds: int = 60):
             if not dates:
                 return
             write_batch(pts, f"{folder}/points", batch_id, partition_by=["date"])
-            log = spark.read.parquet(f"{folder}/points").filter(F.col("date").isin(dates))
+            log = read_landed(spark, f"{folder}/points").filter(F.col("date").isin(dates))
             rows = log.join(touched, ["sensor_id", "bucket_start"], "left_semi")
             last = (rows.groupBy("sensor_id", "bucket_start", "severity", "point_time", "field")
                     .agg(F.max_by("value", "write_seq").alias("value"),
@@ -152,6 +152,8 @@ def run_bucket_metrics(spark: SparkSession, points_source: str, folder: str,
                        glob: str | None = None, watermark: str = "10 minutes") -> DataFrame:
     from gridlens.schemas import METRIC_POINTS
     reader = spark.readStream.schema(METRIC_POINTS)
+    if glob and is_folder(spark, table := f"{points_source.rstrip('/')}/{glob}"):
+        points_source, glob = table, None
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     stream = reader.parquet(points_source).withWatermark("point_time", watermark)

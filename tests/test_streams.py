@@ -7,10 +7,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from gridlens.models.limits import limit_bundle
 from gridlens.plans.ingest import parse_sensor_messages
 from gridlens.sources.feed import FeedSource
+from gridlens.sources.sinks import read_landed, write_batch
 from gridlens.streaming import collect as collector
-from gridlens.streaming import live
+from gridlens.streaming import live, scoring
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +44,7 @@ def test_collector_over_batches_equals_batch_decode(spark, sf001, feed_dir, tmp_
     want = parse_sensor_messages(spark, sf001).filter("parse_ok").select(*got.columns)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    batches = spark.read.parquet(f"{folder}/batches").collect()
+    batches = read_landed(spark, f"{folder}/batches").collect()
     assert len(batches) >= 4
     # Running again from the checkpoint finds nothing new and writes nothing twice.
     collector.collect(spark, _source(feed_dir), "sensor", folder)
@@ -57,3 +59,35 @@ def test_live_state_takes_latest_event_time(spark, sf001, feed_dir, tmp_path):
     got = state.join(latest, "sensor_id").filter(
         F.abs(F.unix_micros("event_time") / 1e6 - F.col("ts")) > 1e-6)
     assert state.count() == latest.count() and got.count() == 0
+
+
+def test_records_read_again_in_a_later_batch_land_once(spark, data_root, tmp_path):
+    feed = spark.read.parquet(os.path.join(data_root, "sf0.001", "feed_messages.parquet"))
+    feed = feed.filter("topic = 'sensor_stream' and msg_offset < 60")
+    source = FeedSource(path=str(tmp_path / "feed"), options={"recursiveFileLookup": "true"})
+    collected, scored = str(tmp_path / "collected"), str(tmp_path / "scored")
+    for name, offsets in (("first", "msg_offset < 40"), ("second", "msg_offset >= 20")):
+        feed.filter(offsets).coalesce(1).write.parquet(f"{source.path}/{name}")
+        collector.collect(spark, source, "sensor", collected)
+        scoring.score_stream(spark, source, limit_bundle(), scored)
+    records = feed.select("part_no", "msg_offset").distinct().count()
+    for folder, tables in ((collected, ("table", "quarantine")), (scored, ("scored",))):
+        keys = [(r.part_no, r.msg_offset) for t in tables
+                for r in read_landed(spark, f"{folder}/{t}").select("part_no", "msg_offset").collect()]
+        assert keys and len(keys) == len(set(keys))
+        assert folder == scored or len(keys) == records
+
+
+def test_feed_without_notes_gives_an_empty_table(spark, tmp_path):
+    assert collector.landed_table(spark, str(tmp_path), "notes").count() == 0
+
+
+def test_interrupted_attempt_is_not_read(spark, tmp_path):
+    table = str(tmp_path / "table")
+    write_batch(spark.range(3), table, 0)
+    spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        f"{table}/batch_id=1/attempt=stopped")
+    assert read_landed(spark, table).count() == 3
+    write_batch(spark.range(5), table, 1)
+    write_batch(spark.range(5), table, 1)
+    assert read_landed(spark, table).count() == 8
