@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridlens.functions.times import epoch_to_timestamp
-from gridlens.schemas import FEED, NOTES_TOPIC, OPERATOR_NOTE, SENSOR_MESSAGE, SENSOR_TOPIC
+from gridlens.schemas import (FEATURES, FEED, NOTES_TOPIC, OPERATOR_NOTE, SENSOR_MESSAGE,
+                              SENSOR_TOPIC)
 from gridlens.sources.sinks import is_folder
 
-CORRUPT = "_corrupt_record"
+JSON_OPTIONS = {"allowSingleQuotes": "false"}
 RECORD_KEY = ["part_no", "msg_offset"]
 
 
@@ -73,78 +74,84 @@ def _payload_text(payload: Column) -> Column:
 
 
 def decode_outcome(payload: Column | str = "payload") -> Column:
-    """Why a payload cannot be decoded, or null when it holds one JSON object.
-
-    Reasons: ``empty_payload``, ``not_utf8``, ``not_json_object``.
-    """
+    """Why a payload holds no text (``empty_payload``, ``not_utf8``), or null when it does."""
     p = F.col(payload) if isinstance(payload, str) else payload
     text = _payload_text(p)
     return (F.when(p.isNull() | (F.length(p) == 0), "empty_payload")
             .when(~F.is_valid_utf8(text), "not_utf8"))
 
 
-def _decode(df: DataFrame, schema) -> DataFrame:
-    """Add ``_msg`` (the decoded struct) and ``reject_reason``.
+def _variants(schema: T.StructType) -> T.StructType:
+    """The schema with a variant for each value, which keeps the value's own JSON type."""
+    return T.StructType([
+        T.StructField(f.name, _variants(f.dataType) if isinstance(f.dataType, T.StructType)
+                      else T.VariantType()) for f in schema.fields])
+
+
+def _is_one_object(text: Column) -> Column:
+    """Whether ``text`` holds one JSON object and nothing after it.
+
+    The parser stops at the end of the first value. So the text is parsed as a member and
+    as an only item, and a last member is found only when both end where they should.
+    """
+    framed = F.concat(F.lit('{"value":'), text, F.lit(',"items":['), text, F.lit('],"end":true}'))
+    ended = F.from_json(framed, "end boolean", JSON_OPTIONS)["end"]
+    return F.coalesce(ended, F.lit(False)) & F.ltrim(
+        F.translate(text, "\t\r\n", "   ")).startswith("{")
+
+
+def _text(value: Column) -> Column:
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
-    A record whose fields have the wrong JSON type is still an object: the
-    parser marks it corrupt but keeps the good fields, and the key listing
-    (a strict JSON reader) confirms it is an object. Bare ``NaN`` numbers are
-    accepted by the parser and kept as NaN. The struct comes from a generator, so
+
+def _number(value: Column) -> Column:
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"),
+                  F.try_variant_get(value, "$", "double"))
+
+
+def _decode(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Add ``_msg`` (the message's values as variants) and ``reject_reason``.
+
+    Bare ``NaN`` numbers are accepted and kept. Struct and outcome come from a generator, so
     that filters and columns above it don't each repeat the parsing.
     """
-    with_corrupt = T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
     text = _payload_text(F.col("payload"))
-    msg = F.from_json(text, with_corrupt, {"columnNameOfCorruptRecord": CORRUPT,
-                                           "mode": "PERMISSIVE"})
-    base = decode_outcome("payload")
-    out = df.select("*", F.inline(F.array(F.struct(F.when(base.isNull(), msg).alias("_msg")))))
-    is_object = F.col("_msg").isNotNull() & (
-        F.col(f"_msg.{CORRUPT}").isNull() | F.json_object_keys(text).isNotNull())
-    return out.withColumn("reject_reason", F.coalesce(
-        base, F.when(~is_object, F.lit("not_json_object"))))
+    unreadable = decode_outcome("payload")
+    reason = F.coalesce(unreadable, F.when(~_is_one_object(text), "not_json_object"))
+    msg = F.when(unreadable.isNull(), F.from_json(text, _variants(schema), JSON_OPTIONS))
+    return df.select("*", F.inline(F.array(F.struct(msg.alias("_msg"),
+                                                    reason.alias("reject_reason")))))
 
 
 def decode_sensor_messages(feed: DataFrame) -> DataFrame:
     """Decode sensor records into flat typed columns with a parse outcome.
 
     Adds ``parse_ok``, ``reject_reason``, ``sensor_id``, ``timestamp``,
-    ``event_time``, ``voltage``, ``frequency``, ``current``, ``status``; all
-    measures are null when the record does not decode.
+    ``event_time``, ``voltage``, ``frequency``, ``current``, ``status``. A field of
+    another JSON type is null; all are null when the record does not decode.
     """
-    d = _decode(feed, SENSOR_MESSAGE)
     ok = F.col("reject_reason").isNull()
-
-    def field_of(path: str) -> Column:
-        return F.when(ok, F.col(f"_msg.{path}"))
-
-    return (d.select(
+    timestamp = F.when(ok, _number(F.col("_msg.timestamp")))
+    return _decode(feed, SENSOR_MESSAGE).select(
         *[c for c in feed.columns if c != "payload"],
         ok.alias("parse_ok"), "reject_reason",
-        field_of("sensor_id").alias("sensor_id"),
-        field_of("timestamp").alias("timestamp"),
-        epoch_to_timestamp(field_of("timestamp")).alias("event_time"),
-        field_of("metrics.voltage").alias("voltage"),
-        field_of("metrics.frequency").alias("frequency"),
-        field_of("metrics.current").alias("current"),
-        field_of("status").alias("status")))
+        F.when(ok, _text(F.col("_msg.sensor_id"))).alias("sensor_id"),
+        timestamp.alias("timestamp"), epoch_to_timestamp(timestamp).alias("event_time"),
+        *[F.when(ok, _number(F.col(f"_msg.metrics.{f}"))).alias(f) for f in FEATURES],
+        F.when(ok, _text(F.col("_msg.status"))).alias("status"))
 
 
 def decode_operator_notes(feed: DataFrame) -> DataFrame:
     """Decode operator-note records; adds ``parse_ok`` and ``reject_reason``."""
-    d = _decode(feed, OPERATOR_NOTE)
     ok = F.col("reject_reason").isNull()
-
-    def field_of(path: str) -> Column:
-        return F.when(ok, F.col(f"_msg.{path}"))
-
-    return d.select(
+    timestamp = F.when(ok, _number(F.col("_msg.timestamp")))
+    return _decode(feed, OPERATOR_NOTE).select(
         *[c for c in feed.columns if c != "payload"],
         ok.alias("parse_ok"), "reject_reason",
-        field_of("operator_id").alias("operator_id"),
-        field_of("timestamp").alias("timestamp"),
-        epoch_to_timestamp(field_of("timestamp")).alias("event_time"),
-        field_of("log_message").alias("log_message"),
-        field_of("type").alias("type"))
+        F.when(ok, _text(F.col("_msg.operator_id"))).alias("operator_id"),
+        timestamp.alias("timestamp"), epoch_to_timestamp(timestamp).alias("event_time"),
+        F.when(ok, _text(F.col("_msg.log_message"))).alias("log_message"),
+        F.when(ok, _text(F.col("_msg.type"))).alias("type"))
 
 
 def sensor_records(feed: DataFrame) -> DataFrame:
