@@ -257,13 +257,15 @@ def mean_error(windows: DataFrame, weights) -> float:
 
 
 def fit_lstm_autoencoder(train: DataFrame, validation: DataFrame | None = None, epochs: int = 10,
-                         batch_size: int = 32, seed: int = 42):
+                         batch_size: int = 32, seed: int = 42, shards: int = 8):
     """Train on ``train`` windows (columns ``end_seq``, ``features``).
 
-    Returns the model and a list of (epoch, train_loss, validation_loss).
-    ``train`` should be a landed table so that every epoch reads the same
-    partitions.
+    Returns the model and a list of (epoch, train_loss, validation_loss). Every epoch
+    deals the windows into ``shards`` by ``end_seq``, each in that order, so the model
+    doesn't depend on how the table is stored or on the number of cores.
     """
+    train = (train.select("end_seq", "features").repartition(shards, "end_seq")
+             .sortWithinPartitions("end_seq"))
     weights = init_params(seed)
     state = AdamState()
     history = []

@@ -1,18 +1,15 @@
 """One-class SVM (Schölkopf et al., 2001) with an RBF kernel, fitted over the whole table.
 
-The dual is ``min 1/2 a'Ka`` over ``0 <= a_i <= 1/(nu n), sum a = 1``. The
-kernel is approximated by Nyström landmarks (Williams and Seeger, 2001): m
-hash-sampled rows ``L`` give features ``z(x) = K_LL^(-1/2) k(x)``, where
-``k(x) = [K(l_j, x)]``. Any ``w = sum a_i z_i`` is held as ``u = sum a_i k_i``
-(an m-vector); the decision function is ``f(x) = beta . k(x) - rho`` with
-``beta = K_LL^-1 u``.
-
-Frank-Wolfe on the dual needs, per iteration, the rows with the smallest
-scores: the linear step puts weight ``1/(nu n)`` on the lowest ``nu``
-fraction. So each iteration is two distributed passes over all training rows
-(an approximate quantile of scores, then the mean of ``k_i`` below it) and an
-exact line search on the driver over m-vectors. ``rho`` is finally the ``nu``
-quantile of the training scores, as at the optimum of the primal.
+The dual is ``min 1/2 a'Ka`` over ``0 <= a_i <= 1/(nu n), sum a = 1``. The kernel
+is smooth, so rows that lie close together count as one point with a weight: Spark
+groups all scaled rows into the cells of a grid and returns each cell's mean and
+share of the rows. The grid is made coarser until a set number of cells holds all
+rows, so what reaches the driver is bounded at any table size.
+
+Cell means also serve as Nyström landmarks (Williams and Seeger, 2001):
+``F = K_nL K_LL^(-1/2)`` gives ``K ~ FF'``. An accelerated projected gradient
+then runs until the duality gap is within the tolerance. ``rho`` is finally the
+``nu`` quantile of the scores of all rows, as at the optimum of the primal.
 """
 
 from __future__ import annotations
@@ -24,7 +21,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.models.sampling import uniform
 from gridlens.session import ship_package
 
 FEATURES = ("v_scaled", "f_scaled", "c_scaled")
@@ -48,12 +44,13 @@ class OneClassSVM:
     def decision(self, x: np.ndarray) -> np.ndarray:
         return rbf(x, self.landmarks, self.gamma) @ self.beta - self.rho
 
-    def primal_objective(self, x: np.ndarray) -> float:
-        """``|w|^2/2 - rho + mean(max(0, rho - w.phi(x)))/nu`` on the rows of ``x``."""
+    def primal_objective(self, x: np.ndarray, share: np.ndarray | None = None) -> float:
+        """``|w|^2/2 - rho + mean(max(0, rho - w.phi(x)))/nu`` on the rows of ``x``,
+        weighted by ``share`` where it is given."""
         k_ll = rbf(self.landmarks, self.landmarks, self.gamma)
         s = rbf(x, self.landmarks, self.gamma) @ self.beta
         return float(0.5 * self.beta @ k_ll @ self.beta - self.rho
-                     + np.mean(np.maximum(0.0, self.rho - s)) / self.nu)
+                     + np.average(np.maximum(0.0, self.rho - s), weights=share) / self.nu)
 
 
 def _score_pass(df: DataFrame, landmarks, beta, gamma, features):
@@ -69,150 +66,105 @@ def _score_pass(df: DataFrame, landmarks, beta, gamma, features):
     return df.withColumn("_s", kernel_score(*[F.col(c) for c in features]))
 
 
-def _masked_kernel_mean(df: DataFrame, landmarks, beta, gamma, cutoff, features):
-    """Sum of k(x) and of scores, and the count, over rows scoring at most ``cutoff``.
+def weighted_cells(scaled: DataFrame, width: float, max_cells: int, features=FEATURES):
+    """Means and row shares of the grid cells that hold all rows of ``scaled``.
 
-    Each partition emits one partial vector; the vectors are added by a
-    grouped sum over their positions, so the reduction is distributed.
+    ``width`` doubles until at most ``max_cells`` cells are filled.
     """
-    m = landmarks.shape[0]
-    ship_package(df.sparkSession)
-    handle = df.sparkSession.sparkContext.broadcast((landmarks, beta, gamma, cutoff))
-    feats = list(features)
-
-    def partials(batches):
-        lm, b, g, cut = handle.value
-        acc = np.zeros(m)
-        s_sum = 0.0
-        count = 0
-        for pdf in batches:
-            x = pdf[feats].to_numpy(dtype=np.float64)
-            if len(x) == 0:
-                continue
-            k = rbf(x, lm, g)
-            s = k @ b
-            low = s <= cut
-            acc += k[low].sum(0)
-            s_sum += float(s[low].sum())
-            count += int(low.sum())
-        yield pd.DataFrame({"pos": np.arange(m + 2),
-                            "val": np.concatenate([acc, [s_sum, float(count)]])})
-
-    sums = (df.select(*feats).mapInPandas(partials, "pos long, val double")
-            .groupBy("pos").agg(F.sum("val").alias("val")).collect())
-    vec = np.zeros(m + 2)
-    for r in sums:
-        vec[int(r["pos"])] = r["val"]
-    return vec[:m], vec[m], vec[m + 1]
-
-
-def _rows(rows, feats) -> np.ndarray:
-    return np.array([[r[c] for c in feats] for r in rows], dtype=np.float64).reshape(-1, len(feats))
-
-
-def fit_one_class_svm(scaled: DataFrame, n_rows: int, nu: float = 0.01, gamma: float = 0.1,
-                      landmarks: int = 300, max_iter: int = 12, tol: float = 1e-4,
-                      seed: int = 42, features=FEATURES, id_col: str = "seq",
-                      accuracy: int = 100000) -> OneClassSVM:
-    """Fit on every row of ``scaled``; only m-vectors and m landmark rows reach the driver."""
-    feats = list(features)
-    keyed = scaled.select(id_col, *feats).withColumn("_u", uniform(id_col, seed, "landmark"))
-    spread = max(1, landmarks // 2)
-    lm = _rows(keyed.orderBy("_u").limit(spread).collect(), feats)
-    # The optimum's weight sits on the sparse tail, which random landmarks miss:
-    # rank rows by a kernel density score and add a bounded hash sample of the
-    # lowest 2 nu share as the other half of the landmarks.
-    density = _score_pass(keyed, lm, np.full(lm.shape[0], 1.0 / lm.shape[0]), gamma, feats)
-    tail_cut = float(density.agg(F.percentile_approx("_s", 2 * nu, accuracy)).first()[0])
-    tail = _rows(density.filter(F.col("_s") <= F.lit(tail_cut)).orderBy("_u")
-                 .limit(landmarks - spread).collect(), feats)
-    lm = np.unique(np.vstack([lm, tail]), axis=0) if len(tail) else lm
-    m = lm.shape[0]
-    k_ll = rbf(lm, lm, gamma) + 1e-8 * np.eye(m)
-    k_inv = np.linalg.pinv(k_ll, hermitian=True)
-
-    work = scaled.select(*feats)
-    # Start from the mean of all k_i (uniform dual weights, which are feasible).
-    u, _, cnt = _masked_kernel_mean(work, lm, np.zeros(m), gamma, np.inf, feats)
-    atoms = [u / max(cnt, 1.0)]
-    weights = np.ones(1)
-    u = atoms[0]
-    it = 0
-    for it in range(1, max_iter + 1):
-        beta = k_inv @ u
-        cutoff = float(_score_pass(work, lm, beta, gamma, feats)
-                       .agg(F.percentile_approx("_s", nu, accuracy)).first()[0])
-        low_sum, _, low_cnt = _masked_kernel_mean(work, lm, beta, gamma, cutoff, feats)
-        if low_cnt <= 0:
+    while True:
+        cells = (scaled.groupBy(*[F.round(F.col(c) / width).alias(f"_{c}") for c in features])
+                 .agg(*[F.avg(c).alias(c) for c in features], F.count(F.lit(1)).alias("_n")))
+        rows = cells.limit(max_cells + 1).toPandas()
+        if len(rows) <= max_cells:
             break
-        vertex = low_sum / low_cnt
-        gap = float(beta @ (u - vertex))
-        value = 0.5 * float(u @ beta)
-        if gap <= tol * max(abs(value), 1e-12):
+        width *= 2
+    rows = rows.sort_values([f"_{c}" for c in features])
+    return rows[list(features)].to_numpy(float), rows["_n"].to_numpy(float) / rows["_n"].sum()
+
+
+def choose_landmarks(points: np.ndarray, count: int, gamma: float,
+                     residual: float = 1e-4) -> np.ndarray:
+    """The points that the kernel of those before explains least, by pivoted Cholesky
+    (Fine and Scheinberg, 2001), until ``count`` or all are explained but for ``residual``.
+
+    Isolated points, which carry the optimum's weight, are among the first.
+    """
+    left = np.ones(len(points))
+    factor = np.zeros((min(count, len(points)), len(points)))
+    chosen = []
+    for j in range(len(factor)):
+        pivot = int(np.argmax(left))
+        if left[pivot] <= residual:
             break
-        # Fully corrective step: best convex combination of every vertex found so far.
-        atoms.append(vertex)
-        weights = _simplex_qp(np.array(atoms), k_inv, np.append(weights, 0.0))
-        u = weights @ np.array(atoms)
-    beta = k_inv @ u
-    scores = _score_pass(work, lm, beta, gamma, feats)
-    rho = float(scores.agg(F.percentile_approx("_s", nu, accuracy)).first()[0])
-    _, low_s, low_c = _masked_kernel_mean(work, lm, beta, gamma, rho, feats)
-    objective = 0.5 * float(beta @ k_ll @ beta) - rho + (low_c * rho - low_s) / (nu * n_rows)
-    return OneClassSVM(lm, beta, rho, gamma, nu, objective, it)
+        column = rbf(points, points[[pivot]], gamma)[:, 0] - factor[:j, pivot] @ factor[:j]
+        factor[j] = column / np.sqrt(left[pivot])
+        left = np.maximum(left - factor[j] ** 2, 0)
+        chosen.append(pivot)
+    return points[chosen]
 
 
-def score_one_class_svm(df: DataFrame, model: OneClassSVM, features=FEATURES) -> DataFrame:
-    """Add ``margin`` (f(x)) and ``anomaly_svm`` (margin <= 0)."""
-    scored = _score_pass(df, model.landmarks, model.beta, model.gamma, features)
-    return (scored.withColumn("margin", F.col("_s") - F.lit(model.rho)).drop("_s")
-            .withColumn("anomaly_svm", F.col("margin") <= F.lit(0.0)))
+def _capped_density(x: np.ndarray, share: np.ndarray, cap: float) -> np.ndarray:
+    """The density in ``[0, cap]`` with a weighted sum of 1 that is nearest to ``x``."""
+    lo, hi = x.min() - cap, x.max()
+    for _ in range(50):
+        mid = (lo + hi) / 2
+        if share @ np.clip(x - mid, 0, cap) > 1:
+            lo = mid
+        else:
+            hi = mid
+    return np.clip(x - (lo + hi) / 2, 0, cap)
 
 
-def _simplex_qp(atoms: np.ndarray, k_inv: np.ndarray, start: np.ndarray,
-                iters: int = 2000) -> np.ndarray:
-    """Minimise ``1/2 |sum l_j a_j|^2`` (metric ``k_inv``) over the simplex."""
-    q = atoms @ k_inv @ atoms.T
-    lip = max(float(np.linalg.eigvalsh(q)[-1]), 1e-12)
-    lam = start / start.sum()
-    y, t = lam.copy(), 1.0
-    for _ in range(iters):
-        nxt = _project_capped_simplex(y - (q @ y) / lip, 1.0)
-        t2 = (1 + np.sqrt(1 + 4 * t * t)) / 2
-        y = nxt + ((t - 1) / t2) * (nxt - lam)
-        lam, t = nxt, t2
-    return lam
+def _lowest_mean(scores: np.ndarray, share: np.ndarray, nu: float) -> float:
+    """Mean of the lowest ``nu`` share of the scores."""
+    order = np.argsort(scores)
+    before = np.cumsum(share[order]) - share[order]
+    return float(np.clip(nu - before, 0, share[order]) @ scores[order]) / nu
 
 
-def exact_dual_objective(x: np.ndarray, nu: float = 0.01, gamma: float = 0.1,
-                         iters: int = 3000) -> float:
-    """Primal objective of the exact solution on a small in-memory sample.
+def solve_dual(points: np.ndarray, share: np.ndarray, landmarks: np.ndarray, nu: float,
+               gamma: float, tol: float, max_iter: int = 50000):
+    """Landmark weights ``beta`` of the optimum, and the iterations that it took.
 
-    Accelerated projected gradient on the dual; used to check the
-    approximation on a sample of a few thousand rows.
+    The unknown is each point's dual weight over its share; in these terms the largest
+    eigenvalue of the problem is at most 1, so a step of 1 is safe at any size.
     """
-    n = len(x)
-    k = rbf(x, x, gamma)
-    cap = 1.0 / (nu * n)
-    lip = np.linalg.eigvalsh(k)[-1]
-    a = np.full(n, 1.0 / n)
-    y, t = a.copy(), 1.0
-    for _ in range(iters):
-        a_new = _project_capped_simplex(y - (k @ y) / lip, cap)
+    values, vectors = np.linalg.eigh(rbf(landmarks, landmarks, gamma))
+    kept = values > 1e-10 * values[-1]
+    root = vectors[:, kept] / np.sqrt(values[kept])
+    f = rbf(points, landmarks, gamma) @ root
+    density = np.ones(len(points))
+    ahead, t = density, 1.0
+    for step in range(max_iter):
+        if step % 25 == 0:
+            w = (share * density) @ f
+            if w @ w - _lowest_mean(f @ w, share, nu) <= tol * (w @ w) / 2:
+                return root @ w, step
+        new = _capped_density(ahead - f @ ((share * ahead) @ f), share, 1 / nu)
+        if (share * (ahead - new)) @ (new - density) > 0:
+            t = 1.0
         t_new = (1 + np.sqrt(1 + 4 * t * t)) / 2
-        y = a_new + ((t - 1) / t_new) * (a_new - a)
-        a, t = a_new, t_new
-    s = k @ a
-    rho = float(np.quantile(s, nu))
-    return float(0.5 * a @ s - rho + np.mean(np.maximum(0.0, rho - s)) / nu)
+        ahead, density, t = new + (t - 1) / t_new * (new - density), new, t_new
+    raise RuntimeError(f"the one-class SVM did not reach its tolerance in {max_iter} steps")
 
 
-def _project_capped_simplex(v: np.ndarray, cap: float) -> np.ndarray:
-    lo, hi = v.min() - cap, v.max()
-    for _ in range(100):
-        mid = (lo + hi) / 2
-        if np.clip(v - mid, 0, cap).sum() > 1:
-            lo = mid
-        else:
-            hi = mid
-    return np.clip(v - (lo + hi) / 2, 0, cap)
+def fit_one_class_svm(scaled: DataFrame, nu: float = 0.01, gamma: float = 0.1,
+                      landmarks: int = 300, tol: float = 1e-3, features=FEATURES,
+                      cell_width: float = 0.25, max_cells: int = 50000,
+                      accuracy: int = 100000) -> OneClassSVM:
+    """Fit on every row of ``scaled``; at most ``max_cells`` cell means reach the driver."""
+    points, share = weighted_cells(scaled, cell_width, max_cells, features)
+    lm = choose_landmarks(points, landmarks, gamma)
+    beta, steps = solve_dual(points, share, lm, nu, gamma, tol)
+    rho = float(_score_pass(scaled, lm, beta, gamma, features)
+                .agg(F.percentile_approx("_s", nu, accuracy)).first()[0])
+    model = OneClassSVM(lm, beta, rho, gamma, nu, iterations=steps)
+    model.objective = model.primal_objective(points, share)
+    return model
+
+
+def score_one_class_svm(df: DataFrame, model: OneClassSVM, features=FEATURES) -> DataFrame:
+    """Add ``margin`` (f(x)) and ``anomaly_svm`` (margin <= 0)."""
+    scored = _score_pass(df, model.landmarks, model.beta, model.gamma, features)
+    return (scored.withColumn("margin", F.col("_s") - F.lit(model.rho)).drop("_s")
+            .withColumn("anomaly_svm", F.col("margin") <= F.lit(0.0)))

@@ -31,13 +31,15 @@ def windows(readings: DataFrame, scaler, size: int = 10, chunk_seconds: int = 86
 
 
 def train_bundle(readings: DataFrame, workdir: str, min_rows: int = 1000, seed: int = 42,
-                 with_lstm: bool = True, epochs: int = 10, shards: int | None = None,
+                 with_lstm: bool = True, epochs: int = 10, rows_per_shard: int = 50000,
                  status_filter: str | None = None) -> Bundle:
     """Fit the scaler and the three detectors and save them under ``workdir/bundle``.
 
     The scaled training rows and the windows are landed under ``workdir`` so
     that the iterative fits reread stored data instead of recomputing the
-    lineage, and a lost executor costs one partition of one pass.
+    lineage, and a lost executor costs one partition of one pass. The autoencoder
+    learns in 8 shards, or more where ``rows_per_shard`` asks for them; the cluster's
+    size doesn't count, so the same table gives the same models everywhere.
     """
     spark = readings.sparkSession
     rows = training_rows(readings)
@@ -46,17 +48,16 @@ def train_bundle(readings: DataFrame, workdir: str, min_rows: int = 1000, seed:
     scaler = fit_scaler(rows, min_rows)
     scaled = land(apply_scaler(rows, scaler).select("seq", *SCALED), f"{workdir}/scaled")
     forest = iforest.fit_isolation_forest(scaled, scaler.n, seed=seed)
-    svm = ocsvm.fit_one_class_svm(scaled, scaler.n, seed=seed)
+    svm = ocsvm.fit_one_class_svm(scaled)
     model, history = None, []
     if with_lstm:
         split = split_windows(windows(readings, scaler))
-        parts = shards or spark.sparkContext.defaultParallelism
-        keyed = split.repartition(parts, F.xxhash64("sensor_id", "end_seq"))
-        landed = land(keyed.select("sensor_id", "end_seq", "features", "split"),
-                      f"{workdir}/windows", partition_by=["split"])
+        landed = land(split.select("end_seq", "features", "split"), f"{workdir}/windows",
+                      partition_by=["split"])
         train = landed.filter(F.col("split") == "train")
         val = landed.filter(F.col("split") == "validation")
-        model, history = lstm.fit_lstm_autoencoder(train, val, epochs=epochs, seed=seed)
+        model, history = lstm.fit_lstm_autoencoder(
+            train, val, epochs=epochs, seed=seed, shards=max(8, scaler.n // rows_per_shard))
     bundle = Bundle(scaler, forest, svm, model, history)
     save_bundle(spark, bundle, f"{workdir}/bundle")
     return bundle

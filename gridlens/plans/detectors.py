@@ -1,7 +1,8 @@
 """Detector jobs: fitting, scoring, sequence windows, bundle persistence, evaluation.
 
 Jobs that need a trained bundle use the one stored for the same tables in the
-workspace (``train_detectors`` writes it) and train it first when none exists.
+workspace (``train_detectors`` writes it). They train it first when none exists or
+the training table has changed since.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import hashlib
 import time
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from gridlens.models.limits import limit_bundle
 from gridlens.models.scaler import SCALED, apply_scaler, fit_scaler as fit
 from gridlens.operators.sequences import split_windows
 from gridlens.plans.readings import CORRELATE_OPERATOR_LOGS_SQL, DEDUPE_READINGS_SQL
+from gridlens.schemas import FEATURES
 from gridlens.session import job_folder
 from gridlens.sources import tables
 from gridlens.sources.sinks import land
@@ -34,7 +37,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def _model_folder(spark: SparkSession, base_dir: str) -> str:
-    slug = hashlib.sha1(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    """The folder for models of the training table as it is now: a changed table has another."""
+    jvm = spark.sparkContext._jvm
+    table = jvm.org.apache.hadoop.fs.Path(tables.table_path(base_dir, "readings"))
+    fs = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.getContentSummary(table)
+    state = (base_dir.rstrip("/"), files.getFileCount(), files.getLength(),
+             fs.getFileStatus(table).getModificationTime())
+    slug = hashlib.sha1(repr(state).encode()).hexdigest()[:16]
     return job_folder(spark, f"models-{slug}", fresh=False)
 
 
@@ -167,25 +177,28 @@ def attach_sequence_flags(spark: SparkSession, base_dir: str) -> DataFrame:
     return flags.join(times, "seq").select("seq", "sensor_id", "event_time", "anomaly_lstm")
 
 
+def _parameters(bundle: Bundle) -> dict[str, np.ndarray]:
+    """Every fitted number of each component."""
+    scaler, forest, svm = bundle.scaler, bundle.forest, bundle.svm
+    trees = (forest.feature, forest.threshold, forest.left, forest.right, forest.leaf_path)
+    found = {
+        "scaler": np.array([(scaler.mean[f], scaler.scale[f]) for f in FEATURES]).ravel(),
+        "isolation_forest": np.concatenate([*map(np.ravel, trees), [forest.threshold_score]]),
+        "one_class_svm": np.concatenate([svm.landmarks.ravel(), svm.beta, [svm.rho]]),
+    }
+    return found | ({"lstm_autoencoder": bundle.lstm.weights} if bundle.lstm is not None else {})
+
+
 def save_and_load_models(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Save the bundle to a new folder, load it back, and report each component."""
+    """Save the bundle to a new folder, load it back, and report how each component's
+    stored parameters differ from those in memory."""
     b = trained_bundle(spark, base_dir)
     path = save_bundle(spark, b, f"{job_folder(spark, 'bundle_copy')}/bundle")
     back = load_bundle(spark, path, refresh=True)
-    probe = pipeline.training_rows(tables.readings(spark, base_dir)).limit(1000)
-    before = pipeline.score_frame(probe, b).select("seq", F.col("score").alias("s0"),
-                                                   F.col("margin").alias("m0"))
-    after = pipeline.score_frame(probe, back).select("seq", "score", "margin")
-    diff = before.join(after, "seq").agg(
-        F.max(F.abs(F.col("s0") - F.col("score"))).alias("ds"),
-        F.max(F.abs(F.col("m0") - F.col("margin"))).alias("dm")).first()
-    rows = [("scaler", True, 6, 0.0, path),
-            ("isolation_forest", True, int(b.forest.feature.shape[0]), float(diff["ds"] or 0.0), path),
-            ("one_class_svm", True, int(b.svm.beta.size), float(diff["dm"] or 0.0), path),
-            ("lstm_autoencoder", back.lstm is not None,
-             lstm.SIZE if back.lstm is not None else 0,
-             float(abs(back.lstm.weights - b.lstm.weights).max()) if back.lstm is not None else 0.0,
-             path)]
+    stored = _parameters(back)
+    rows = [(name, name in stored, len(values),
+             float(np.abs(stored[name] - values).max()), path)
+            for name, values in _parameters(b).items()]
     return spark.createDataFrame(rows, "component string, loaded boolean, size bigint, "
                                        "max_abs_change double, path string")
 

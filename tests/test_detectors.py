@@ -53,22 +53,49 @@ def test_average_path_length():
     assert abs(iforest.average_path(256) - 10.244770920657007) < 1e-6
 
 
-def test_svm_objective_close_to_exact_on_small_sample(spark):
+def _exact_objective(x, nu=0.01, gamma=0.1, steps=4000):
+    """Objective of the exact solution, by projected gradients on the dual of all rows."""
+    n = len(x)
+    k = ocsvm.rbf(x, x, gamma)
+    cap = 1 / (nu * n)
+
+    def nearest(v):
+        lo, hi = v.min() - cap, v.max()
+        for _ in range(60):
+            mid = (lo + hi) / 2
+            lo, hi = (mid, hi) if np.clip(v - mid, 0, cap).sum() > 1 else (lo, mid)
+        return np.clip(v - lo, 0, cap)
+
+    a = y = np.full(n, 1 / n)
+    top, t = np.linalg.eigvalsh(k)[-1], 1.0
+    for _ in range(steps):
+        new = nearest(y - k @ y / top)
+        t_new = (1 + np.sqrt(1 + 4 * t * t)) / 2
+        a, y, t = new, new + (t - 1) / t_new * (new - a), t_new
+    s = k @ a
+    rho = np.quantile(s, nu)
+    return 0.5 * a @ s - rho + np.mean(np.maximum(0, rho - s)) / nu
+
+
+def test_svm_objective_within_one_percent_of_exact(spark):
     rng = np.random.default_rng(1)
-    x = rng.normal(size=(600, 3))
-    # Six isolated outliers, each pushed far out in its own direction.
-    for i, axis in enumerate(np.eye(3).tolist() * 2):
-        x[i] = np.array(axis) * (8 if i < 3 else -8)
-    pdf = pd.DataFrame({"seq": np.arange(600), "v_scaled": x[:, 0], "f_scaled": x[:, 1],
-                        "c_scaled": x[:, 2]})
-    model = ocsvm.fit_one_class_svm(spark.createDataFrame(pdf), 600, max_iter=12)
-    exact = ocsvm.exact_dual_objective(x)
-    assert model.primal_objective(x) <= exact + 0.05 * abs(exact)
+    x = rng.normal(size=(2000, 3))
+    x[:6] = 8 * np.vstack([np.eye(3), -np.eye(3)])
+    pdf = pd.DataFrame(x, columns=["v_scaled", "f_scaled", "c_scaled"])
+    model = ocsvm.fit_one_class_svm(spark.createDataFrame(pdf))
+    exact = _exact_objective(x)
+    assert abs(model.primal_objective(x) - exact) <= 0.01 * abs(exact)
     margins = model.decision(x)
-    # Isolated points end up on or below the margin: among the lowest 5%.
-    ranks = [(margins < v).sum() for v in margins[:6]]
-    assert max(ranks) < 30
-    assert 0.005 <= (margins <= 0).mean() <= 0.03
+    assert (margins[:6] <= np.quantile(margins, 0.02)).all()
+    assert 0.005 <= (margins <= 0).mean() <= 0.02
+
+
+def test_grid_cells_hold_every_row_however_few_they_may_be(spark):
+    x = np.random.default_rng(4).normal(size=(3000, 3)) * 5
+    df = spark.createDataFrame(pd.DataFrame(x, columns=["v_scaled", "f_scaled", "c_scaled"]))
+    points, share = ocsvm.weighted_cells(df, 0.25, 200)
+    assert len(points) <= 200 and share.sum() == pytest.approx(1)
+    assert np.allclose(share @ points, x.mean(0))
 
 
 def test_lstm_has_13027_parameters_and_exact_gradients():
@@ -97,12 +124,20 @@ def test_lstm_training_reduces_loss(spark):
     assert history[-1][2] < history[0][2]
 
 
+def test_lstm_does_not_depend_on_the_tables_partitions(spark):
+    x = np.random.default_rng(5).normal(size=(400, 10, 3))
+    pdf = pd.DataFrame({"end_seq": np.arange(len(x)), "features": [w.tolist() for w in x]})
+    df = spark.createDataFrame(pdf, "end_seq long, features array<array<double>>")
+    one, two = (lstm.fit_lstm_autoencoder(df.repartition(n), epochs=1, shards=3)[0] for n in (2, 5))
+    assert np.allclose(one.weights, two.weights, rtol=0, atol=1e-12)
+
+
 def test_bundle_round_trip_without_autoencoder(spark, tmp_path):
     df = _readings(spark, 2000, spikes=10)
     s = fit_scaler(df)
     scaled = apply_scaler(df, s)
     forest = iforest.fit_isolation_forest(scaled, s.n)
-    svm = ocsvm.fit_one_class_svm(scaled, s.n, max_iter=3, landmarks=60)
+    svm = ocsvm.fit_one_class_svm(scaled, landmarks=60)
     path = save_bundle(spark, Bundle(s, forest, svm, None), str(tmp_path / "bundle"))
     back = load_bundle(spark, path, refresh=True)
     assert back.lstm is None
