@@ -76,9 +76,6 @@ NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
 }
 
-# Every known sentence holds one of these, so other texts need not be cut up.
-ANCHORS = ("licen", "permission", "redistribution", "Redistribution", "Licen", "LICEN",
-           "Permission", "PERMISSION", "REDISTRIBUTION", "compliance")
 # A sentence ends at a stop before white space, at an empty line, and at a line end
 # unless the next line goes on in lower case or both sides are in capitals.
 SENTENCE_END = r'(?<=[.!?;:])\s+|\n\s*\n|(?<![A-Z,"])\n\s*(?=[^a-z\s])'
@@ -99,17 +96,13 @@ def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in its order; none for a null text."""
+    """Identifiers of the known sentences of a text, in its order; null for a null text."""
     found, _ = known_sentences()
     by_sentence = F.create_map(*[x for s, key in found.items()
                                  for x in (normalised(F.lit(s)), F.lit(key))])
-    worth = F.lit(False)
-    for anchor in ANCHORS:
-        worth = worth | text.contains(anchor)
     ids = F.transform(F.split(text, SENTENCE_END),
                       lambda s: F.try_element_at(by_sentence, normalised(s)))
-    return F.when(worth, F.filter(ids, lambda i: i.isNotNull())) \
-        .otherwise(F.array().cast("array<string>"))
+    return F.filter(ids, lambda i: i.isNotNull())
 
 
 def licences(ids: Column) -> Column:

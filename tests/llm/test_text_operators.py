@@ -205,6 +205,14 @@ def test_licences(spark):
     assert [got[i] for i in range(len(made))] == [want for _, want in made]
 
 
+def test_every_licence_notice_is_found_alone_in_a_text(spark):
+    found, _ = licences.known_sentences()
+    made = [(text, key) for text, key in found.items() if key.startswith("notice-")]
+    frame = spark.createDataFrame(made, "text string, key string")
+    ids = frame.select("text", "key", licences.sentence_ids(frame["text"]).alias("ids")).collect()
+    assert len(ids) > 100 and [r["text"] for r in ids if r["ids"] != [r["key"]]] == []
+
+
 def test_near_duplicates_equal_brute_force(spark, docs, none):
     base = prose(8, 150).split()
     rng = random.Random(4)
