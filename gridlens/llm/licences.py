@@ -1,12 +1,14 @@
 """Licence scans by sentence rules, in DataFrame functions alone.
 
-A text is cut into sentences, each is normalised to lower-case words, and the
-known ones become identifiers. A licence is found where the identifiers hold
-the sequence of one of its rules.
+A text is cut into pieces of lower-case words at stops and line ends. Known
+sentences, which may be wrapped over several pieces, become identifiers. A licence
+is found where the identifiers hold the sequence of one of its rules.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,13 +78,22 @@ NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
 }
 
-# A sentence ends at a stop before white space, at an empty line, and at a line end
-# unless the next line goes on in lower case or both sides are in capitals.
-SENTENCE_END = r'(?<=[.!?;:])\s+|\n\s*\n|(?<![A-Z,"])\n\s*(?=[^a-z\s])'
+# A line end after which the sentence goes on: no stop before it, lower case behind it.
+WRAP = r"(?<=[^\s.!?;:])[^\S\n]*\n[^\S\n]*(?=[a-z])"
+# Elsewhere a sentence may end at a stop before white space and at a line end.
+STOP = r"[.!?;:]\s"
+
+
+def pieces(text: Column) -> Column:
+    """Lower-case words parted by spaces, with a line feed before and after each piece that may be
+    a sentence or a part of one."""
+    lines = F.regexp_replace(F.regexp_replace(text, WRAP, " "), STOP, "\n")
+    words = F.regexp_replace(F.lower(lines), r"[^a-z0-9\n]+", " ")
+    return F.regexp_replace(F.concat(F.lit("\n"), words, F.lit("\n")), r" ?\n[ \n]*", "\n")
 
 
-def normalised(sentence: Column) -> Column:
-    return F.trim(F.regexp_replace(F.lower(sentence), "[^a-z0-9]+", " "))
+def words_of(sentence: str) -> str:
+    return " ".join(re.findall("[a-z0-9]+", sentence.lower()))
 
 
 def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
@@ -96,13 +107,16 @@ def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in its order; null for a null text."""
-    found, _ = known_sentences()
-    by_sentence = F.create_map(*[x for s, key in found.items()
-                                 for x in (normalised(F.lit(s)), F.lit(key))])
-    ids = F.transform(F.split(text, SENTENCE_END),
-                      lambda s: F.try_element_at(by_sentence, normalised(s)))
-    return F.filter(ids, lambda i: i.isNotNull())
+    """Identifiers of the known sentences of a text, in its order; null for a null text.
+
+    A known sentence may run over several pieces, but starts and ends where a piece does.
+    """
+    found = {words_of(sentence): key for sentence, key in known_sentences()[0].items()}
+    longest_first = sorted(found, key=len, reverse=True)
+    pattern = r"\n(" + "|".join(s.replace(" ", r"[ \n]") for s in longest_first) + r")(?=\n)"
+    by_sentence = F.create_map(*[F.lit(x) for pair in found.items() for x in pair])
+    return F.transform(F.regexp_extract_all(pieces(text), F.lit(pattern), 1),
+                       lambda s: by_sentence[F.translate(s, "\n", " ")])
 
 
 def licences(ids: Column) -> Column:

@@ -205,6 +205,18 @@ def test_licences(spark):
     assert [got[i] for i in range(len(made))] == [want for _, want in made]
 
 
+def test_licence_notices_on_a_line_of_their_own(spark):
+    made = [("He saw the,\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"]),
+            ("Copyright 2024 IBM\nLicensed under the MIT License.", ["MIT"]),
+            ('So "it is"\r\nLicensed under the MIT\r\nLicense.\r\nMore', ["MIT"]),
+            ("This project is\nlicensed under the ISC License.", ["ISC"]),
+            ("This is not\nlicensed under the MIT License.", []),
+            ("Licensed under the GNU General Public License, version 2\nor any later one.", [])]
+    frame = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(made)], "doc_id int, text string")
+    got = {r["doc_id"]: r["licences"] for r in licences.scan(frame).collect()}
+    assert [got[i] for i in range(len(made))] == [want for _, want in made]
+
+
 def test_every_licence_notice_is_found_alone_in_a_text(spark):
     found, _ = licences.known_sentences()
     made = [(text, key) for text, key in found.items() if key.startswith("notice-")]
