@@ -44,7 +44,9 @@ SENTENCES = {
                   "Foundation, either version 3 of the License, or (at your option) any later "
                   "version.",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, "
-                 "v2.0.",
+                 "v. 2.0.",
+    "mpl-terms-short": "This Source Code Form is subject to the terms of the Mozilla Public "
+                       "License, v2.0.",
 }
 
 # Identifier sequences in the order in which a text must have them.
@@ -55,7 +57,7 @@ RULES = {
     "BSD-3-Clause": [["bsd-intro", "bsd-source", "bsd-binary", "bsd-names"]],
     "Apache-2.0": [["apache-terms", "apache-use"]],
     "GPL-3.0-or-later": [["gpl-either"]],
-    "MPL-2.0": [["mpl-terms"]],
+    "MPL-2.0": [["mpl-terms"], ["mpl-terms-short"]],
 }
 
 # One-sentence notices are a lead followed by a licence's name.
@@ -78,8 +80,9 @@ NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
 }
 
-# A line end after which the sentence goes on: no stop before it, lower case behind it.
-WRAP = r"(?<=[^\s.!?;:])[^\S\n]*\n[^\S\n]*(?=[a-z])"
+# A line end after which the sentence goes on: no stop before it, lower case behind it or
+# behind the comment mark of the next line.
+WRAP = r"\n(?<=[^\s.!?;:][^\S\n]{0,99}\n)[^\S\n]*+(?:(?:#|\*|//|--|;|%)++[^\S\n]*+)?(?=[a-z])"
 # Elsewhere a sentence may end at a stop before white space and at a line end.
 STOP = r"[.!?;:]\s"
 
@@ -107,7 +110,7 @@ def known_sentences() -> tuple[dict[str, str], list[tuple[str, list[str]]]]:
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known sentences of a text, in its order; null for a null text.
+    """Identifiers of the known sentences of a text, in its order; none for a null text.
 
     A known sentence may run over several pieces, but starts and ends where a piece does.
     """
@@ -115,8 +118,13 @@ def sentence_ids(text: Column) -> Column:
     longest_first = sorted(found, key=len, reverse=True)
     pattern = r"\n(" + "|".join(s.replace(" ", r"[ \n]") for s in longest_first) + r")(?=\n)"
     by_sentence = F.create_map(*[F.lit(x) for pair in found.items() for x in pair])
-    return F.transform(F.regexp_extract_all(pieces(text), F.lit(pattern), 1),
-                       lambda s: by_sentence[F.translate(s, "\n", " ")])
+    ids = F.transform(F.regexp_extract_all(pieces(text), F.lit(pattern), 1),
+                      lambda s: by_sentence[F.translate(s, "\n", " ")])
+    # A text with none of the known sentences' longest words has none of the sentences.
+    lower, worth = F.lower(text), F.lit(False)
+    for word in sorted({max(s.split(), key=len) for s in found}):
+        worth = worth | lower.contains(word)
+    return F.when(worth, ids).otherwise(F.array().cast("array<string>"))
 
 
 def licences(ids: Column) -> Column:

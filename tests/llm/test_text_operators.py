@@ -217,6 +217,67 @@ def test_licence_notices_on_a_line_of_their_own(spark):
     assert [got[i] for i in range(len(made))] == [want for _, want in made]
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+"""
+HEADERS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "BSD-2-Clause": BSD,
+    "BSD-3-Clause": BSD + """
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+""",
+    "GPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+}
+
+
+def test_every_licence_rule_finds_its_wrapped_header(spark):
+    assert HEADERS.keys() == licences.RULES.keys()
+    made = [(licence, "Copyright 2024 A. Writer\n" + "\n".join(mark + x for x in text.split("\n")))
+            for licence, text in HEADERS.items() for mark in ("", "# ", " * ", "// ")]
+    made += [("", f"{mark}This is not\n{mark}licensed under the MIT License.")
+             for mark in ("# ", " * ", "// ")]
+    frame = spark.createDataFrame(made, "want string, text string")
+    ids = licences.sentence_ids(frame["text"])
+    got = frame.select("want", "text", licences.licences(ids).alias("got")).collect()
+    assert [r for r in got if ",".join(r["got"]) != r["want"]] == []
+
+
 def test_every_licence_notice_is_found_alone_in_a_text(spark):
     found, _ = licences.known_sentences()
     made = [(text, key) for text, key in found.items() if key.startswith("notice-")]
