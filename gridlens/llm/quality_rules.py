@@ -19,7 +19,8 @@ WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 CHUNK_BYTES = 8192
 # Upper end of a length band in UTF-8 bytes, lowest and highest ratio of text to zstandard bytes.
-RATIO_BANDS = ((512, 0.9, 3.0), (2048, 1.15, 3.5), (8192, 1.3, 4.0), (float("inf"), 1.35, 4.5))
+# Random bytes in base64 reach 1.34 at most, clean prose over 2,048 bytes starts at about 1.9.
+RATIO_BANDS = ((512, 0.9, 3.0), (2048, 1.15, 3.5), (8192, 1.4, 4.0), (float("inf"), 1.4, 4.5))
 # A text is also rejected when this share of its bytes lies in chunks outside their band.
 MAX_BAD_CHUNKS = 0.5
 

@@ -85,6 +85,17 @@ def test_repetition_below_the_base_limit_is_found_by_compression():
     assert quality_rules.measure_text(noise, compress)[-2:] == (False, False)
 
 
+def test_encoded_bytes_are_rejected_alone_and_in_a_long_text():
+    import zstandard
+    compress = zstandard.ZstdCompressor(level=3).compress
+    # Random bytes made up for the test, in base64 lines of 76 characters.
+    encoded = base64.encodebytes(random.Random(5).randbytes(300_000)).decode()
+    words = random.Random(6).choices(prose(6, 100).split(), k=9000)
+    for text in (encoded[:6000], " ".join(words)[:8000] + encoded[:72_000]):
+        *_, base_failed, kept = quality_rules.measure_text(text, compress)
+        assert not base_failed and not kept
+
+
 def test_classifier_is_right_on_held_out_documents(spark, data_root):
     base = f"{data_root}/sf0.1"
     scored = quality_cnn.score_documents(spark, base).join(corpus.labels(spark, base), "doc_id")
