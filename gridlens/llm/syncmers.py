@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 
 from gridlens.llm.corpus import documents
 
-K, S = 40, 8
+# Any passage of 2 * K - S - 1 = 10 bytes holds an anchor, so short texts are compared as well.
+# K is the width of the machine words that the hashes are made of.
+K, S = 8, 5
+PIECE = np.uint64((1 << 8 * S) - 1)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 HIGH = np.uint64(32)
 BLOCK = 1 << 20
@@ -47,18 +50,16 @@ def anchors(data: bytes) -> np.ndarray:
 
 
 def _block_anchors(data: bytes) -> np.ndarray:
-    pieces = np.ndarray(len(data) - S + 1, "<u8", data, strides=(1,))
-    rank = (pieces * MIX >> HIGH).astype(np.uint32)
+    windows = np.ndarray(len(data) - S + 1, "<u8", data + bytes(K - S), strides=(1,))
+    rank = ((windows & PIECE) * MIX >> HIGH).astype(np.uint32)
     least, width, wanted = rank, 1, K - S + 1
     while width < wanted:
         step = min(width, wanted - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
     at = np.flatnonzero((rank[:len(least)] == least) | (rank[wanted - 1:] == least))
-    value = np.zeros(len(at), np.uint64)
-    for i in range(0, K, S):
-        value = (value ^ pieces[at + i]) * MIX
-        value ^= value >> HIGH
+    value = windows[at] * MIX
+    value = (value ^ value >> HIGH) * MIX
     return (value >> HIGH).astype("<u4")
 
 

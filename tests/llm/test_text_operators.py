@@ -136,6 +136,13 @@ def test_fingerprints(docs, rows, none):
     assert syncmers.with_neighbours(none).count() == 0
 
 
+def test_short_texts_share_anchors_with_their_edited_copy():
+    for n in range(20, 161):
+        text, other = prose(n, 60)[:n], prose(n + 1000, 60)[:n]
+        own, edited = (syncmers.anchors(t.encode()) for t in (text, syncmers.edit(text, other)))
+        assert 0 < syncmers.likeness(own, edited) < 1, n
+
+
 def test_archive_round_trip(spark):
     # Made-up pages: equal ones, an empty and a null one, and a URL with a line end.
     made = [(5, "u", "<p>é"), (2, "http://a\r\nX: y", "<p>é"), (9, None, ""), (7, "v", None), (1, "w", "b")]
