@@ -5,7 +5,8 @@ them are links; text-level markup such as bold type counts neither as an
 element nor as a tag. An element's score is the sum of its children's densities. The
 best-scoring element holds the article, and the lowest density on its path up
 to the body is the threshold that other parts of the page must reach to count.
-Elements that are page furniture by their name, role or class are left out first.
+Elements that are page furniture by their name, role or class are left out first,
+unless the article is in them.
 """
 
 from __future__ import annotations
@@ -23,16 +24,23 @@ from gridlens.llm.corpus import pages
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
                    "q s samp small span strike strong sub sup time tt u var wbr".split())
-FURNITURE = frozenset("nav footer aside form script style noscript template head title button "
-                      "select textarea iframe object svg canvas dialog menu".split())
+TEXTLESS = frozenset("script style noscript template head title button select textarea iframe "
+                     "object svg canvas".split())
+FURNITURE = frozenset("nav footer aside form dialog menu".split())
 FURNITURE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog "
                             "alert menu menubar toolbar".split())
-# Words of a class or id that mark furniture; "comment-list" has the words comment and list.
+# A class or id marks furniture when it is one of these words, alone or with PLAIN_WORDS:
+# "comment-list" does, the layout names "has-sidebar" and "content-sidebar-wrap" don't.
 FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent "
     "cookie cookies disqus footer masthead menu modal nav navbar navigation newsletter notice "
     "notices pagination pager popup promo promoted related replies reply share sharing sidebar "
     "signup social sponsor sponsored subscribe toolbar widget".split())
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+PLAIN_WORDS = frozenset(
+    "area bar block body bottom box button buttons container count div form group header icons inner "
+    "item items left links list main media module page post posts primary right secondary section "
+    "site slot text top unit wrap wrapper".split())
 WORDS = re.compile(r"[a-z]+")
 # What an opening tag closes when it is still open, as browsers do.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -42,10 +50,15 @@ LISTS = frozenset("ul ol dl table article section main div body".split())
 
 class Node:
     __slots__ = ("tag", "parent", "content", "chars", "tags", "link_chars", "link_tags",
-                 "density", "score", "dropped")
+                 "density", "score", "dropped", "furniture", "comments", "in_markup")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False):
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False,
+                 furniture: bool = False, comments: bool = False):
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.furniture, self.comments = furniture, comments
+        # Text-level furniture needs the markup inside it to find its own end.
+        self.in_markup = parent is not None and (
+            parent.in_markup or furniture and tag in INLINE and tag != "a")
         self.content: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.score = 0.0
@@ -62,8 +75,10 @@ class TreeBuilder(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
             return
-        dropped = self.at.dropped or is_furniture(tag, attrs, self.at)
-        if tag in INLINE and not dropped and tag != "a":
+        dropped = self.at.dropped or tag in TEXTLESS
+        names = [] if dropped else furniture_names(attrs)
+        furniture = not dropped and is_furniture(tag, attrs, names, self.at)
+        if tag in INLINE and tag != "a" and not (dropped or furniture or self.at.in_markup):
             if tag == "br":
                 self.at.content.append(" ")
             return
@@ -71,7 +86,7 @@ class TreeBuilder(HTMLParser):
             self._close_until(("p",), LISTS | {"td", "th", "li"})
         if tag in CLOSES:
             self._close_until(CLOSES[tag], LISTS)
-        node = Node(tag, self.at, dropped)
+        node = Node(tag, self.at, dropped, furniture, not COMMENT_WORDS.isdisjoint(names))
         self.at.content.append(node)
         self.nodes.append(node)
         if tag not in VOID:
@@ -96,16 +111,56 @@ class TreeBuilder(HTMLParser):
             self.at.content.append(data)
 
 
-def is_furniture(tag: str, attrs: list[tuple[str, str | None]], parent: Node) -> bool:
+def furniture_names(attrs: list[tuple[str, str | None]]) -> list[str]:
+    """The furniture words of the classes and ids that mark furniture as a whole."""
+    found = []
+    for name, value in attrs:
+        for one in (value or "").lower().split() if name in ("class", "id") else ():
+            words = set(WORDS.findall(one))
+            if words <= FURNITURE_WORDS | PLAIN_WORDS:
+                found += words & FURNITURE_WORDS
+    return found
+
+
+def is_furniture(tag: str, attrs: list[tuple[str, str | None]], names: list[str],
+                 parent: Node) -> bool:
     if tag in FURNITURE or tag == "header" and parent.tag not in ("article", "main", "section"):
         return True
-    for name, value in attrs:
-        if name == "role" and value in FURNITURE_ROLES or name == "hidden":
-            return True
-        if name in ("class", "id") and value and tag not in ("article", "main") \
-                and not FURNITURE_WORDS.isdisjoint(WORDS.findall(value.lower())):
-            return True
-    return False
+    if any(name == "role" and value in FURNITURE_ROLES or name == "hidden" for name, value in attrs):
+        return True
+    return bool(names) and tag not in ("article", "main")
+
+
+def drop_furniture(nodes: list[Node]) -> None:
+    """Drop furniture, but nothing that holds an article or main element.
+
+    On a page without such an element outside its furniture, what holds most of the
+    plain text is kept as well. A comment is no article.
+    """
+    plain, holds = {id(n): 0 for n in nodes}, set()
+    for node in reversed(nodes):
+        if node.dropped:
+            continue
+        if node.tag in ("article", "main") and not node.comments:
+            holds.add(id(node))
+        if node.tag != "a":
+            plain[id(node)] += sum(len(c.strip()) for c in node.content if isinstance(c, str))
+            if node.parent is not None:
+                plain[id(node.parent)] += plain[id(node)]
+        if id(node) in holds and node.parent is not None:
+            holds.add(id(node.parent))
+    within: set[int] = set()
+    marked = False
+    for node in nodes[1:]:
+        if node.furniture or id(node.parent) in within:
+            within.add(id(node))
+        elif node.tag in ("article", "main") and id(node) in holds:
+            marked = True
+    total = plain[id(nodes[0])]
+    for node in nodes[1:]:
+        most = not marked and 2 * plain[id(node)] > total
+        node.dropped = node.dropped or node.parent.dropped or (
+            node.furniture and id(node) not in holds and not most)
 
 
 def measure(nodes: list[Node]) -> None:
@@ -199,6 +254,7 @@ def extract_text(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html or "")
     builder.close()
+    drop_furniture(builder.nodes)
     measure(builder.nodes)
     return "\n".join(b for n in article_nodes(builder.nodes) for b in blocks(n))
 

@@ -122,6 +122,19 @@ def test_main_text():
         assert isinstance(main_text.extract_text(odd), str)
 
 
+def test_layout_wrappers_keep_their_article():
+    text = "An article, long enough to be most of what this page has to say."
+    rest = "<div class='sidebar'><p>Other things</p></div><div id=comments><p>I agree</p></div>"
+    for name in ("content-sidebar-wrap", "has-sidebar", "no-sidebar", "elementor-widget-container",
+                 "widget", "sidebar"):
+        for page in (f"<div class='{name}'><article><p>{text}</p></article></div>{rest}",
+                     f"<div class='x {name}'><p>{text}</p></div>{rest}",
+                     f"<form><div id='{name}'><main><p>{text}</p></main>{rest}</div></form>"):
+            assert main_text.extract_text(page) == text, page
+    thread = f"<div id=comments><article class=comment-body><p>{text * 3}</p></article></div>"
+    assert main_text.extract_text(f"<article><p>{text}</p></article>{thread}") == text
+
+
 def test_fingerprints(docs, rows, none):
     got = {r["doc_id"]: r for r in syncmers.with_neighbours(docs).mapInArrow(
         syncmers.fingerprint_rows, syncmers.RESULT).collect()}
