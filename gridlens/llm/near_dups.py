@@ -309,10 +309,15 @@ def with_group(rows: DataFrame, named: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(docs: DataFrame, folder: str, rule: Rule = Rule()) -> DataFrame:
-    """The documents that represent their group of near duplicates, with their columns."""
+    """The documents that represent their group of near duplicates, with their columns.
+
+    Of rows that share a doc_id one stays, even if their texts differ. Rows without a
+    doc_id belong to no group; one of each different text stays.
+    """
     kept = near_duplicates(docs, folder, rule).filter("kept").select("doc_id").distinct()
-    return (docs.select(*DOCUMENT_COLUMNS).join(kept, "doc_id", "left_semi")
-            .dropDuplicates(["doc_id"]))
+    rows = docs.select(*DOCUMENT_COLUMNS)
+    return (rows.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+            .unionByName(rows.filter("doc_id is null").dropDuplicates(["text"])))
 
 
 def link_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -344,6 +344,16 @@ def test_near_duplicates_equal_brute_force(spark, docs, none):
     assert near_dups.near_duplicates(none, job_folder(spark, "near-none"), rule).count() == 0
 
 
+def test_documents_without_an_id_stay_once_for_each_text(spark):
+    one, other = prose(11, 80), prose(12, 80)
+    made = [(i, t, "en", "s", 1, "") for i, t in ((None, one), (None, one), (None, other), (1, one),
+                                                  (2, one))]
+    kept = near_dups.keep_one_of_each(spark.createDataFrame(made, SCHEMA),
+                                      job_folder(spark, "no-id-test")).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted(
+        [(0, one), (0, other), (1, one)])
+
+
 def test_pipeline_stages_hand_on_documents(spark, data_root):
     names = [name for name, _ in corpus_pipeline.STAGES]
     assert names == ["quality rules", "quality classifier", "near duplicates", "mixture", "packing"]
