@@ -26,6 +26,8 @@ from gridlens.sources.sinks import land
 
 MAGIC = "ARROW1"      # the bytes that end an Arrow IPC file
 END_ID = 1
+PART_BYTES = 16_000_000
+ENCODED = "part int, doc_id long, width int, packed binary"
 ROWS = "part int, file int, place int, doc_id long, n_tokens long, ids binary"
 
 
@@ -54,39 +56,71 @@ def table_bytes(batch: pa.RecordBatch) -> bytes:
     return out.getvalue()
 
 
+def part_bounds(docs: DataFrame) -> list[int]:
+    """Ids that cut ``docs`` into parts of about :data:`PART_BYTES` of text each."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = size // PART_BYTES + 1
+    shares = [i / parts for i in range(1, parts)]
+    return docs.agg(F.percentile_approx("doc_id", shares, max(10_000, 10 * parts))).first()[0] or [] \
+        if shares else []
+
+
+def encode_in_parts(docs: DataFrame, tokenizer: str, bounds: list[int]) -> DataFrame:
+    """Each document's part, id, and packed ids with the end id, of ``width`` bytes each."""
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids_of = encoder(tokenizer)
+        end = np.array([END_ID], ids_of.dtype).tobytes()
+        for batch in batches:
+            doc_ids = batch.column(0).cast(pa.int64())
+            part = np.searchsorted(bounds, doc_ids.fill_null(0).to_numpy(), side="right")
+            part[doc_ids.is_null().to_numpy(zero_copy_only=False)] = 0
+            yield pa.record_batch({
+                "part": pa.array(part, pa.int32()), "doc_id": doc_ids,
+                "width": pa.array([ids_of.dtype.itemsize] * len(part), pa.int32()),
+                "packed": pa.array((ids_of(text.as_py()) + end for text in batch.column(1)),
+                                   pa.binary())})
+
+    return docs.select("doc_id", "text").mapInArrow(encode, ENCODED)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, length: int = 2048,
                       tokens_per_file: int = 1 << 20) -> None:
     """Encode ``docs`` (doc_id, text) and write the files to the new folder ``path``.
 
     Each text is followed by the end id; a null text has only that. A file is
     closed after the document that fills it. Rows without doc_id come first.
+    Only ids are shuffled and sorted, by tasks that hold no vocabulary.
     Spark's text writer puts each file's bytes out as they are, to any file
     system, with Arrow's closing bytes as its line separator.
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, file = encoder(tokenizer), TaskContext.get().partitionId(), 0
-        end = np.array([END_ID], encode.dtype).tobytes()
+        encoder.cache_clear()       # a worker keeps what its task of the stage before has loaded
+        part, file = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         tokens: list[bytes] = []
         held = 0
 
         def close() -> pa.RecordBatch:
-            data = file_bytes(doc_ids, tokens, encode.dtype, length, {"part": part, "file": file})
+            data = file_bytes(doc_ids, tokens, np.dtype(f"<u{width}"), length,
+                              {"part": part, "file": file})
             return pa.record_batch({"value": pa.array([data.removesuffix(MAGIC.encode())],
                                                       pa.binary())})
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                doc_ids.append(doc_id)
-                tokens.append(encode(text) + end)
-                held += len(tokens[-1]) // encode.dtype.itemsize
+            for doc_id, width, packed in zip(*batch.columns):
+                width = width.as_py()
+                doc_ids.append(doc_id.as_py())
+                tokens.append(packed.as_py())
+                held += len(tokens[-1]) // width
                 if held >= tokens_per_file:
                     yield close()
                     doc_ids, tokens, held, file = [], [], 0, file + 1
         if doc_ids:
             yield close()
 
-    (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    bounds = part_bounds(docs)
+    (encode_in_parts(docs, tokenizer, bounds).repartitionById(len(bounds) + 1, "part")
+     .sortWithinPartitions("doc_id").select("doc_id", "width", "packed")
      .mapInArrow(pack, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", MAGIC).option("maxRecordsPerFile", 1).text(path))
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+from functools import lru_cache
 
 import pytest
 from tokenizers import Tokenizer
@@ -48,9 +49,13 @@ def none(spark):
     return spark.createDataFrame([], SCHEMA)
 
 
+@lru_cache
+def reference_tokenizer():
+    return Tokenizer.from_file(corpus.default_tokenizer())
+
+
 def direct_ids(text):
-    tokenizer = Tokenizer.from_file(corpus.default_tokenizer())
-    return tokenizer.encode(text or "", add_special_tokens=False).ids + [1]
+    return reference_tokenizer().encode(text or "", add_special_tokens=False).ids + [1]
 
 
 def test_word_cache_changes_no_ids(rows):
