@@ -40,7 +40,7 @@ class Encoder:
         self.small = self.tokenizer.get_vocab_size() <= 1 << 16
         self.dtype = np.dtype("<u2" if self.small else "<u4")
         self.by_word = _splits_at_white_space(json.loads(self.tokenizer.to_str()))
-        self.known: dict[str, bytes] = {}
+        self.known = Words(self)
         self.held = 0
 
     def __call__(self, text: str | None) -> bytes:
@@ -48,13 +48,10 @@ class Encoder:
             return b""
         if not self.by_word or SEPARATORS.search(text):
             return self._whole(text)
-        words = text.split()
         if self.held > CACHE_BYTES:
             self.known.clear()
             self.held = 0
-        for word in set(words).difference(self.known):
-            self._word(word)
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.known.__getitem__, text.split()))
 
     def pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{'H' if self.small else 'I'}", *ids)
@@ -62,13 +59,6 @@ class Encoder:
     def _whole(self, text: str) -> bytes:
         return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word(self, word: str) -> bytes:
-        packed = self.known.get(word)
-        if packed is None:
-            packed = self.known[word] = self._letters(word) or self._whole(word)
-            self.held += ENTRY_BYTES + len(word) + len(packed)
-        return packed
-
     def _letters(self, word: str) -> bytes | None:
         """The ids of a word of letters, without the search for split points.
 
@@ -80,10 +70,10 @@ class Encoder:
         if not core.isalpha() or not (core.isascii() or is_normalized("NFC", core)):
             return None
         if core != word:
-            return self._word(core) + self._word(word[len(core):])
+            return self.known[core] + self.known[word[len(core):]]
         lower = word if "Σ" in word else word.lower()
         if lower != word:
-            return self._word(lower)
+            return self.known[lower]
         return self._model(word.encode().decode("latin-1").translate(BYTE_LETTERS)) \
             if word.islower() else None
 
@@ -91,6 +81,19 @@ class Encoder:
         return self.pack([t.id for t in self.model.tokenize(letters)])
 
 
+class Words(dict):
+    """The ids of the words seen so far. Asking for another word encodes it."""
+
+    def __init__(self, encoder: Encoder):
+        super().__init__()
+        self.encoder = encoder
+
+    def __missing__(self, word: str) -> bytes:
+        packed = self[word] = self.encoder._letters(word) or self.encoder._whole(word)
+        self.encoder.held += ENTRY_BYTES + len(word) + len(packed)
+        return packed
+
+
 def _splits_at_white_space(config: dict) -> bool:
     """Whether words can be encoded one by one, in lower case.
 

@@ -9,6 +9,7 @@ file's place in the corpus and a table of its documents with their lengths.
 
 from __future__ import annotations
 
+import gc
 import io
 import json
 from collections.abc import Iterator
@@ -95,6 +96,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, length: int =
     """
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder.cache_clear()       # a worker keeps what its task of the stage before has loaded
+        gc.collect()
         part, file = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         tokens: list[bytes] = []
