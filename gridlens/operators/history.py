@@ -65,7 +65,7 @@ def rolling_buffer(readings: DataFrame, as_of, seconds: float = 900, cap: int =
     rows = readings.filter(ts.isNotNull() & F.col("voltage").isNotNull()
                            & (ts >= F.lit(lo_ms / 1000.0 - 1)) & (ts <= F.lit(end_ms / 1000.0 + 1)))
     rows = rows.withColumn("point_ms", epoch_millis_floor("timestamp"))
-    rows = rows.filter((F.col("point_ms") > F.lit(lo_ms)) & (F.col("point_ms") <= F.lit(end_ms)))
+    rows = rows.filter((F.col("point_ms") >= F.lit(lo_ms)) & (F.col("point_ms") <= F.lit(end_ms)))
     points = latest_per_key(rows, ["sensor_id", "point_ms"], [F.col("seq").desc()])
     w = Window.partitionBy("sensor_id").orderBy(F.col("point_ms").desc())
     return (points.withColumn("_rank", F.row_number().over(w))

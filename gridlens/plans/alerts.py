@@ -18,7 +18,10 @@ from gridlens.sources.sinks import land
 
 def list_alerts(spark: SparkSession, base_dir: str, contains: str | None = None) -> DataFrame:
     """Every stored alert, newest first, with an ISO-8601 time."""
-    rows = filter_sensors(tables.alert_log(spark, base_dir), contains=contains)
+    return listing(filter_sensors(tables.alert_log(spark, base_dir), contains=contains))
+
+
+def listing(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("event_time_iso", iso_text("event_time"))
     ordered = rows.orderBy(F.col("event_time").desc_nulls_last(), "sensor_id", "voltage_val",
                            "freq_val", "curr_val", "severity", "correlated_log")

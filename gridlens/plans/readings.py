@@ -214,7 +214,7 @@ WITH p AS (SELECT sensor_id, CAST(floor(timestamp * 1000) AS BIGINT) AS point_ms
            FROM readings WHERE timestamp IS NOT NULL AND voltage IS NOT NULL
              AND timestamp BETWEEN {AS_OF_EPOCH} - 901 AND {AS_OF_EPOCH} + 1),
 k AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, point_ms ORDER BY seq DESC) AS rn
-      FROM p WHERE point_ms > {AS_OF_EPOCH * 1000} - 900000 AND point_ms <= {AS_OF_EPOCH * 1000}),
+      FROM p WHERE point_ms >= {AS_OF_EPOCH * 1000} - 900000 AND point_ms <= {AS_OF_EPOCH * 1000}),
 r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id ORDER BY point_ms DESC) AS rk
       FROM k WHERE rn = 1)
 SELECT sensor_id, point_ms, seq, voltage, frequency, current FROM r WHERE rk <= 1000

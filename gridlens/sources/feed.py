@@ -88,16 +88,17 @@ def _variants(schema: T.StructType) -> T.StructType:
                       else T.VariantType()) for f in schema.fields])
 
 
-def _is_one_object(text: Column) -> Column:
-    """Whether ``text`` holds one JSON object and nothing after it.
+def _framed(text: Column, schema: T.StructType) -> Column:
+    """``text`` parsed as ``value``, and ``end``: true if it is one JSON value and no more.
 
-    The parser stops at the end of the first value. So the text is parsed as a member and
-    as an only item, and a last member is found only when both end where they should.
+    The parser stops at the end of the first value. So the text stands in a frame as a
+    member and as an only item, and the last member is found only when both end where
+    they should.
     """
     framed = F.concat(F.lit('{"value":'), text, F.lit(',"items":['), text, F.lit('],"end":true}'))
-    ended = F.from_json(framed, "end boolean", JSON_OPTIONS)["end"]
-    return F.coalesce(ended, F.lit(False)) & F.ltrim(
-        F.translate(text, "\t\r\n", "   ")).startswith("{")
+    parts = T.StructType([T.StructField("value", _variants(schema)),
+                          T.StructField("end", T.BooleanType())])
+    return F.from_json(framed, parts, JSON_OPTIONS)
 
 
 def _text(value: Column) -> Column:
@@ -112,15 +113,18 @@ def _number(value: Column) -> Column:
 def _decode(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``_msg`` (the message's values as variants) and ``reject_reason``.
 
-    Bare ``NaN`` numbers are accepted and kept. Struct and outcome come from a generator, so
+    Bare ``NaN`` numbers are accepted and kept. The parsed message comes from a generator, so
     that filters and columns above it don't each repeat the parsing.
     """
     text = _payload_text(F.col("payload"))
-    unreadable = decode_outcome("payload")
-    reason = F.coalesce(unreadable, F.when(~_is_one_object(text), "not_json_object"))
-    msg = F.when(unreadable.isNull(), F.from_json(text, _variants(schema), JSON_OPTIONS))
-    return df.select("*", F.inline(F.array(F.struct(msg.alias("_msg"),
-                                                    reason.alias("reject_reason")))))
+    opens = F.ltrim(F.translate(text, "\t\r\n", "   ")).startswith("{")
+    unreadable = F.coalesce(decode_outcome("payload"), F.when(~opens, "not_json_object"))
+    parsed = F.when(unreadable.isNull(), _framed(text, schema))
+    rows = df.select("*", F.inline(F.array(F.struct(parsed.alias("_parsed"),
+                                                    unreadable.alias("_unreadable")))))
+    ended = F.coalesce("_parsed.end", F.lit(False))
+    return rows.select(*df.columns, F.col("_parsed.value").alias("_msg"), F.coalesce(
+        "_unreadable", F.when(~ended, "not_json_object")).alias("reject_reason"))
 
 
 def decode_sensor_messages(feed: DataFrame) -> DataFrame:

@@ -1,7 +1,6 @@
 """Structured Streaming jobs over the broker feed and the metrics store.
 
-Sinks write one folder per micro-batch id, replacing it, so a batch replayed
-after a restart from the checkpoint writes nothing twice; keyed results
-(latest state, buckets, buffers) are appended as per-batch updates and read
-back with the last batch winning per key.
+A sink adds each micro-batch to its table in one step and skips it when it is replayed
+after a restart, so nothing is written twice. Buckets and buffers are appended as
+updates and read back with the last batch winning per key.
 """

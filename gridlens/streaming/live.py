@@ -1,8 +1,9 @@
 """Live views kept current by streaming aggregates: sensor state, rate-limited feed,
 rolling chart buffers, and per-minute metric buckets.
 
-Each is a keyed aggregate in update mode; every micro-batch appends the
-changed keys to a per-batch folder, and readers take the last write per key.
+Each is a keyed aggregate in update mode. The sensor state is upserted, one row
+a sensor. For the others every micro-batch appends the changed keys, and readers
+take the last write per key.
 State is bounded: one row per sensor for the live state, and watermarks
 evict finished intervals, chart points and buckets.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.display import fill_status
 from gridlens.functions.times import epoch_millis_floor
 from gridlens.schemas import METRICS_MEASUREMENT
-from gridlens.sources.sinks import is_folder, read_landed, write_batch
+from gridlens.sources.sinks import is_folder, read_landed, upsert_batch, write_batch
 from gridlens.streaming.scoring import decoded_sensor_stream
 from gridlens.streaming.sinks import read_latest, run_until_done
 
@@ -28,8 +29,9 @@ def _updates_sink(path: str):
     return sink
 
 
-def _run(df: DataFrame, folder: str, mode: str = "update") -> None:
-    q = (df.writeStream.outputMode(mode).foreachBatch(_updates_sink(f"{folder}/updates"))
+def _run(df: DataFrame, folder: str, mode: str = "update", sink=None) -> None:
+    q = (df.writeStream.outputMode(mode)
+         .foreachBatch(sink or _updates_sink(f"{folder}/updates"))
          .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     run_until_done(q)
 
@@ -45,8 +47,12 @@ def live_sensor_state_stream(decoded: DataFrame) -> DataFrame:
 
 
 def run_live_sensor_state(spark: SparkSession, source, folder: str) -> DataFrame:
-    _run(live_sensor_state_stream(decoded_sensor_stream(spark, source)), folder)
-    return read_latest(spark, f"{folder}/updates", ["sensor_id"])
+    """Keep ``folder/state`` at one row per sensor, whatever the number of batches."""
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        upsert_batch(batch, f"{folder}/state", batch_id, ["sensor_id"])
+
+    _run(live_sensor_state_stream(decoded_sensor_stream(spark, source)), folder, sink=sink)
+    return read_landed(spark, f"{folder}/state").drop("batch_id")
 
 
 def live_feed_stream(decoded: DataFrame, every_seconds: int = 2,
