@@ -43,6 +43,27 @@ SENTENCES = {
                   "the terms of the GNU General Public License as published by the Free Software "
                   "Foundation, either version 3 of the License, or (at your option) any later "
                   "version.",
+    "gpl2-either": "This program is free software; you can redistribute it and/or modify it under "
+                   "the terms of the GNU General Public License as published by the Free Software "
+                   "Foundation; either version 2 of the License, or (at your option) any later "
+                   "version.",
+    "lgpl2-either": "This library is free software; you can redistribute it and/or modify it under "
+                    "the terms of the GNU Lesser General Public License as published by the Free "
+                    "Software Foundation; either version 2.1 of the License, or (at your option) "
+                    "any later version.",
+    "lgpl-either": "This program is free software: you can redistribute it and/or modify it under "
+                   "the terms of the GNU Lesser General Public License as published by the Free "
+                   "Software Foundation, either version 3 of the License, or (at your option) any "
+                   "later version.",
+    "agpl-either": "This program is free software: you can redistribute it and/or modify it under "
+                   "the terms of the GNU Affero General Public License as published by the Free "
+                   "Software Foundation, either version 3 of the License, or (at your option) any "
+                   "later version.",
+    "epl-terms": "This program and the accompanying materials are made available under the terms "
+                 "of the Eclipse Public License 2.0 which is available at "
+                 "https://www.eclipse.org/legal/epl-2.0/",
+    "boost-terms": "Distributed under the Boost Software License, Version 1.0.",
+    "public-domain": "This is free and unencumbered software released into the public domain.",
     "mpl-terms": "This Source Code Form is subject to the terms of the Mozilla Public License, "
                  "v. 2.0.",
     "mpl-terms-short": "This Source Code Form is subject to the terms of the Mozilla Public "
@@ -57,6 +78,13 @@ RULES = {
     "BSD-3-Clause": [["bsd-intro", "bsd-source", "bsd-binary", "bsd-names"]],
     "Apache-2.0": [["apache-terms", "apache-use"]],
     "GPL-3.0-or-later": [["gpl-either"]],
+    "GPL-2.0-or-later": [["gpl2-either"]],
+    "LGPL-2.1-or-later": [["lgpl2-either"]],
+    "LGPL-3.0-or-later": [["lgpl-either"]],
+    "AGPL-3.0-or-later": [["agpl-either"]],
+    "EPL-2.0": [["epl-terms"]],
+    "BSL-1.0": [["boost-terms"]],
+    "Unlicense": [["public-domain"]],
     "MPL-2.0": [["mpl-terms"], ["mpl-terms-short"]],
 }
 
@@ -71,6 +99,8 @@ NAMES = {
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "Apache-2.0": ("the Apache License, Version 2.0", "the Apache License 2.0"),
     "GPL-2.0-only": ("the GNU General Public License, version 2",),
+    "GPL-2.0-or-later": ("the GNU General Public License, version 2 or later",),
+    "GPL-3.0-or-later": ("the GNU General Public License, version 3 or later",),
     "GPL-3.0-only": ("the GNU General Public License, version 3",),
     "MPL-2.0": ("the Mozilla Public License 2.0",),
     "CC0-1.0": ("CC0 1.0",),
@@ -80,6 +110,10 @@ NAMES = {
     "CC-BY-ND-4.0": ("CC BY-ND 4.0",),
 }
 
+# Where a known sentence speaks of the copyright holder, a licence text may have a name.
+HOLDER = (r"(neither[ \n]the[ \n]name[ \n]of)[ \n](?:[a-z0-9]++[ \n]){1,20}?"
+          r"(nor[ \n]the[ \n]names[ \n]of)", "$1 the copyright holder $2")
+
 # A line end after which the sentence goes on: no stop before it, lower case behind it or
 # behind the comment mark of the next line.
 WRAP = r"\n(?<=[^\s.!?;:][^\S\n]{0,99}\n)[^\S\n]*+(?:(?:#|\*|//|--|;|%)++[^\S\n]*+)?(?=[a-z])"
@@ -118,7 +152,8 @@ def sentence_ids(text: Column) -> Column:
     longest_first = sorted(found, key=len, reverse=True)
     pattern = r"\n(" + "|".join(s.replace(" ", r"[ \n]") for s in longest_first) + r")(?=\n)"
     by_sentence = F.create_map(*[F.lit(x) for pair in found.items() for x in pair])
-    ids = F.transform(F.regexp_extract_all(pieces(text), F.lit(pattern), 1),
+    ids = F.transform(F.regexp_extract_all(F.regexp_replace(pieces(text), *HOLDER),
+                                           F.lit(pattern), 1),
                       lambda s: by_sentence[F.translate(s, "\n", " ")])
     # A text with none of the known sentences' longest words has none of the sentences.
     lower, worth = F.lower(text), F.lit(False)

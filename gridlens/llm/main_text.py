@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -71,6 +72,7 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("body", None)
         self.nodes = [self.root]
+        self.open = Counter()       # by tag, so that an end tag without a start costs nothing
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("html", "body"):
@@ -91,6 +93,7 @@ class TreeBuilder(HTMLParser):
         self.nodes.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in ("html", "body"):
@@ -98,13 +101,16 @@ class TreeBuilder(HTMLParser):
 
     def _close_until(self, tags, stop: frozenset) -> None:
         """Close the nearest open element of ``tags``, unless one of ``stop`` lies between."""
+        if not any(self.open[tag] for tag in tags):
+            return
         node = self.at
-        while node.parent is not None and node.tag not in tags:
+        while node.tag not in tags:
             if node.tag in stop:
                 return
             node = node.parent
-        if node.parent is not None:
-            self.at = node.parent
+        while self.at is not node.parent:
+            self.open[self.at.tag] -= 1
+            self.at = self.at.parent
 
     def handle_data(self, data: str) -> None:
         if not self.at.dropped:

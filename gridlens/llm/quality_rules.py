@@ -21,12 +21,13 @@ CHUNK_BYTES = 8192
 # Upper end of a length band in UTF-8 bytes, lowest and highest ratio of text to zstandard bytes.
 # Random bytes in base64 reach 1.34 at most, clean prose over 2,048 bytes starts at about 1.9.
 RATIO_BANDS = ((512, 0.9, 3.0), (2048, 1.15, 3.5), (8192, 1.4, 4.0), (float("inf"), 1.4, 4.5))
-# A text is also rejected when this share of its bytes lies in chunks outside their band.
-MAX_BAD_CHUNKS = 0.5
+# A text is also rejected when more than this share of its bytes lies in chunks outside their
+# band. A last chunk of a few bytes hardly compresses, so clean prose has up to 0.01.
+MAX_BAD_CHUNKS = 0.1
 
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-            "n_repeat_words long, ratio double, bad_chunks double, "
-            "base_failed boolean, kept boolean")
+            "n_repeat_words long, base_failed boolean, kept boolean, "
+            "ratio double, bad_chunks double")
 
 
 def repeated_words(words: list[bytes], size: int = 3) -> int:
@@ -78,7 +79,7 @@ def measure_text(text: str | None, compress) -> tuple:
     ratio, bad = compression(data, compress) if data else (0.0, 0.0)
     kept = not failed and in_band(len(data), ratio) and bad <= MAX_BAD_CHUNKS
     return (n, len(text) - sum(map(text.count, WHITE_SPACE)), sum(map(text.count, SYMBOLS)),
-            len(lines) - len(set(lines)), repeats, ratio, bad, failed, kept)
+            len(lines) - len(set(lines)), repeats, failed, kept, ratio, bad)
 
 
 def quality_measures(text: Column) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import timeit
 from functools import lru_cache
 
 import pytest
@@ -84,10 +85,10 @@ def test_repetition_below_the_base_limit_is_found_by_compression():
     compress = zstandard.ZstdCompressor(level=3).compress
     half = prose(5, 1500) + " " + "".join(f"{i:06d} same line of text\n" for i in range(1500))
     measured = quality_rules.measure_text(half, compress)
-    assert measured[-3] > 0
+    assert measured[-1] > 0.1 and not measured[-3]
     noise = base64.b85encode(random.Random(1).randbytes(4000)).decode()
     noise = " ".join(noise[i:i + 20] for i in range(0, len(noise), 20))
-    assert quality_rules.measure_text(noise, compress)[-2:] == (False, False)
+    assert quality_rules.measure_text(noise, compress)[-4:-2] == (False, False)
 
 
 def test_encoded_bytes_are_rejected_alone_and_in_a_long_text():
@@ -96,8 +97,9 @@ def test_encoded_bytes_are_rejected_alone_and_in_a_long_text():
     # Random bytes made up for the test, in base64 lines of 76 characters.
     encoded = base64.encodebytes(random.Random(5).randbytes(300_000)).decode()
     words = random.Random(6).choices(prose(6, 100).split(), k=9000)
-    for text in (encoded[:6000], " ".join(words)[:8000] + encoded[:72_000]):
-        *_, base_failed, kept = quality_rules.measure_text(text, compress)
+    for text in (encoded[:6000], " ".join(words)[:8000] + encoded[:72_000],
+                 prose(7, 16_000) + encoded[:72_000]):
+        *_, base_failed, kept, _, _ = quality_rules.measure_text(text, compress)
         assert not base_failed and not kept
 
 
@@ -294,6 +296,36 @@ You may obtain a copy of the License at
 it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
 (at your option) any later version.
+""",
+    "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation; either version 2 of the License, or
+(at your option) any later version.
+""",
+    "LGPL-2.1-or-later": """This library is free software; you can redistribute it and/or
+modify it under the terms of the GNU Lesser General Public
+License as published by the Free Software Foundation; either
+version 2.1 of the License, or (at your option) any later version.
+""",
+    "LGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Lesser General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+""",
+    "AGPL-3.0-or-later": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+""",
+    "EPL-2.0": """This program and the accompanying materials are made
+available under the terms of the Eclipse Public License 2.0
+which is available at https://www.eclipse.org/legal/epl-2.0/
+""",
+    "BSL-1.0": """Distributed under the Boost Software License, Version 1.0.
+(See accompanying file LICENSE_1_0.txt or copy at
+http://www.boost.org/LICENSE_1_0.txt)
+""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
 """,
     "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
 License, v. 2.0. If a copy of the MPL was not distributed with this
@@ -302,6 +334,14 @@ file, You can obtain one at https://mozilla.org/MPL/2.0/.
 }
 
 
+def test_bsd_text_may_name_its_holder(spark):
+    holders = ("the University of Somewhere", "Example Inc.", "the copyright holders")
+    made = [(i, HEADERS["BSD-3-Clause"].replace("the copyright holder", holder))
+            for i, holder in enumerate(holders)]
+    found = licences.scan(spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert [r["licences"] for r in found] == [["BSD-3-Clause"]] * 3
+
+
 def test_every_licence_rule_finds_its_wrapped_header(spark):
     assert HEADERS.keys() == licences.RULES.keys()
     made = [(licence, "Copyright 2024 A. Writer\n" + "\n".join(mark + x for x in text.split("\n")))
@@ -364,3 +404,11 @@ def test_pipeline_stages_hand_on_documents(spark, data_root):
     assert names == ["quality rules", "quality classifier", "near duplicates", "mixture", "packing"]
     pieces = corpus_pipeline.run(spark, f"{data_root}/sf0.001")
     assert pieces.count() > 0
+
+
+def test_deeply_nested_unknown_tags_take_time_in_proportion():
+    def seconds(depth: int) -> float:
+        html = "".join(f"<x-{i}><p>word</x-unknown>" for i in range(depth))
+        return min(timeit.repeat(lambda: main_text.TreeBuilder().feed(html), number=1, repeat=3))
+
+    assert seconds(8000) < 12 * seconds(1000)
