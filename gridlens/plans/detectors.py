@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,6 @@ from gridlens.plans.readings import CORRELATE_OPERATOR_LOGS_SQL, DEDUPE_READINGS
 from gridlens.schemas import FEATURES
 from gridlens.session import job_folder
 from gridlens.sources import tables
-from gridlens.sources.sinks import land
 
 TRAIN_DEFAULTS = {"min_rows": 1000, "seed": 42, "epochs": 10}
 
@@ -100,9 +100,14 @@ def train_detectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_scaler(spark: SparkSession, base_dir: str, min_rows: int = 1000) -> DataFrame:
-    """Fit the scaler (refusing small tables) and store it as a table."""
+    """Fit the scaler (refusing small tables) and save it with the plain limits as a bundle.
+
+    ``load_bundle`` reads the bundle, so readings can be scored before detectors are trained.
+    """
     scaler = fit(pipeline.training_rows(tables.readings(spark, base_dir)), min_rows)
-    return land(scaler.to_frame(spark), f"{job_folder(spark, 'scaler')}/table")
+    path = save_bundle(spark, replace(limit_bundle(), scaler=scaler),
+                       f"{job_folder(spark, 'scaler')}/bundle")
+    return spark.read.parquet(f"{path}/scaler")
 
 
 def apply_scaler_job(spark: SparkSession, base_dir: str, min_rows: int = 1000) -> DataFrame:

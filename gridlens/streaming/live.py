@@ -71,6 +71,9 @@ def live_feed_stream(decoded: DataFrame, every_seconds: int = 2,
         F.struct(F.col("_r.voltage").alias("voltage"), F.col("_r.frequency").alias("frequency"),
                  F.col("_r.current").alias("current")).alias("metrics"),
         F.col("_r.status").alias("status")), {"ignoreNullFields": "false"})
+    # Measures that are not finite stay bare numbers, as the sensors send them.
+    message = F.regexp_replace(
+        message, r'("(?:voltage|frequency|current)":)"(NaN|-?Infinity)"', "$1$2")
     return agg.select("sensor_id", F.col("window.start").alias("interval_start"),
                       F.col("_r.event_time").alias("event_time"), message.alias("message"))
 
@@ -84,26 +87,27 @@ def rolling_points_stream(decoded: DataFrame, lookback: str = "15 minutes") -> D
     """Chart points keyed by (sensor, epoch ms), the later arrival winning.
 
     The watermark on the point time evicts a point's state once it falls out
-    of the lookback.
+    of the lookback. Readings without a sensor or voltage are no points of a chart, but
+    they tell how late it is, so they are kept without a voltage.
     """
-    rows = (decoded.filter(F.col("sensor_id").isNotNull() & F.col("timestamp").isNotNull()
-                           & F.col("voltage").isNotNull())
+    charted = F.col("sensor_id").isNotNull() & F.col("voltage").isNotNull()
+    rows = (decoded.filter(F.col("timestamp").isNotNull())
             .withColumn("point_ms", epoch_millis_floor("timestamp"))
             .withColumn("point_time", F.timestamp_millis("point_ms"))
             .withWatermark("point_time", lookback))
     value = F.struct("voltage", "frequency", "current")
     return (rows.groupBy("sensor_id", "point_ms", "point_time")
-            .agg(F.max_by(value, F.struct(*ARRIVAL)).alias("_r"))
+            .agg(F.max_by(value, F.when(charted, F.struct(*ARRIVAL))).alias("_r"))
             .select("sensor_id", "point_ms", "_r.voltage", "_r.frequency", "_r.current"))
 
 
 def rolling_buffer_view(points: DataFrame, lookback_ms: int = 900_000, cap: int = 1000) -> DataFrame:
-    """The newest ``cap`` points per sensor within the lookback of the newest point."""
+    """The newest ``cap`` points per sensor within the lookback of the newest reading."""
     as_of = points.agg(F.max("point_ms")).first()[0]
     if as_of is None:
         return points.select("sensor_id", "point_ms", "voltage", "frequency", "current")
     rows = points.filter((F.col("point_ms") > F.lit(as_of - lookback_ms))
-                         & (F.col("point_ms") <= F.lit(as_of)))
+                         & F.col("voltage").isNotNull())
     from pyspark.sql import Window
     w = Window.partitionBy("sensor_id").orderBy(F.col("point_ms").desc())
     return (rows.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= cap)

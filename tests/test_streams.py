@@ -91,3 +91,20 @@ def test_interrupted_attempt_is_not_read(spark, tmp_path):
     write_batch(spark.range(5), table, 1)
     write_batch(spark.range(5), table, 1)
     assert read_landed(spark, table).count() == 8
+
+
+def test_live_messages_and_buffers_of_odd_readings(spark):
+    # Made-up readings: a voltage that is not a number, and a last one without any.
+    rows = spark.sql("""select sensor_id, timestamp, timestamp_seconds(timestamp) event_time, voltage,
+        50D frequency, 10D current, 'NORMAL' status, timestamp_seconds(timestamp) broker_time,
+        0 part_no, cast(timestamp as long) msg_offset
+        from values ('A', 1000D, double('NaN')), ('A', 1060D, 230D), (null, 1970D, 231D),
+                    ('A', 1960D, null) as t(sensor_id, timestamp, voltage)""")
+    messages = [r["message"] for r in live.live_feed_stream(rows).orderBy("interval_start").collect()]
+    assert messages[0] == ('{"sensor_id":"A","timestamp":1000.0,"metrics":{"voltage":NaN,'
+                           '"frequency":50.0,"current":10.0},"status":"NORMAL"}')
+    assert '"voltage":null' in messages[2]
+    points = live.rolling_points_stream(rows)
+    assert live.rolling_buffer_view(points).count() == 0
+    view = live.rolling_buffer_view(points, lookback_ms=911_000).collect()
+    assert [(r["sensor_id"], r["point_ms"], r["voltage"]) for r in view] == [("A", 1_060_000, 230.0)]
