@@ -71,7 +71,7 @@ def encode_in_parts(docs: DataFrame, tokenizer: str, bounds: list[int]) -> DataF
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids_of = encoder(tokenizer)
         end = np.array([END_ID], ids_of.dtype).tobytes()
-        for batch in batches:
+        for batch in (b.slice(i, 1000) for b in batches for i in range(0, len(b), 1000)):
             doc_ids = batch.column(0).cast(pa.int64())
             part = np.searchsorted(bounds, doc_ids.fill_null(0).to_numpy(), side="right")
             part[doc_ids.is_null().to_numpy(zero_copy_only=False)] = 0
@@ -80,6 +80,7 @@ def encode_in_parts(docs: DataFrame, tokenizer: str, bounds: list[int]) -> DataF
                 "width": pa.array([ids_of.dtype.itemsize] * len(part), pa.int32()),
                 "packed": pa.array((ids_of(text.as_py()) + end for text in batch.column(1)),
                                    pa.binary())})
+        pa.default_memory_pool().release_unused()
 
     return docs.select("doc_id", "text").mapInArrow(encode, ENCODED)
 
@@ -97,6 +98,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, length: int =
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder.cache_clear()       # a worker keeps what its task of the stage before has loaded
         gc.collect()
+        pa.default_memory_pool().release_unused()
         part, file = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         tokens: list[bytes] = []
@@ -133,6 +135,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for content in batch.column(0):
                 yield file_documents(content.as_buffer())
+        pa.default_memory_pool().release_unused()
 
     return (spark.read.format("binaryFile").load(path).select("content")
             .mapInArrow(unpack, ROWS))
