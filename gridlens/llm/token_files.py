@@ -150,15 +150,15 @@ def file_documents(content: pa.Buffer) -> pa.RecordBatch:
     ids, mask = (table.column(c).combine_chunks().flatten() for c in ("ids", "mask"))
     values = ids.to_numpy()[:mask.true_count].astype("<u4")
     lengths = index.column("n_tokens").to_numpy()
-    ends = 4 * np.cumsum(lengths)
-    data = memoryview(values).cast("B") if len(values) else b""
     n = len(lengths)
+    # Arrow never frees memory views that it converts one by one, so the array takes the buffer.
+    ends = np.concatenate([[0], 4 * np.cumsum(lengths)]).astype(np.int32)
+    packed = pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(ends), pa.py_buffer(values)])
     return pa.record_batch({
         "part": pa.array([place["part"]] * n, pa.int32()),
         "file": pa.array([place["file"]] * n, pa.int32()), "place": pa.array(range(n), pa.int32()),
         "doc_id": index.column("doc_id").combine_chunks(), "n_tokens": pa.array(lengths),
-        "ids": pa.array([data[e - 4 * k:e] for e, k in zip(ends.tolist(), lengths.tolist())],
-                        pa.binary())})
+        "ids": packed})
 
 
 def with_starts(found: DataFrame) -> DataFrame:

@@ -9,8 +9,11 @@ import base64
 import hashlib
 import random
 import timeit
+import tracemalloc
 from functools import lru_cache
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -199,6 +202,19 @@ def test_token_files_round_trip(spark, docs, rows):
         start += len(ids)
 
 
+def test_reading_token_files_gives_their_memory_back():
+    ids = np.arange(1 << 18, dtype="<u4").tobytes()
+    content = pa.py_buffer(token_files.file_bytes([1, None], [ids, ids], np.dtype("<u4"), 2048,
+                                                  {"part": 0, "file": 0}))
+    assert token_files.file_documents(content).column("ids").to_pylist() == [ids, ids]
+    tracemalloc.start()
+    for _ in range(10):
+        token_files.file_documents(content)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < len(ids)
+
+
 def test_packing_keeps_every_id_once(spark, docs, rows, none):
     pieces = packing.pack(docs, job_folder(spark, "pack-test"), corpus.default_tokenizer())
     found = pieces.collect()
