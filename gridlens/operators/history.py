@@ -80,12 +80,17 @@ def busiest_sensors(readings: DataFrame, n: int = 3) -> DataFrame:
     return newest(counts, [F.col("readings").desc(), F.col("sensor_id")], n).select("sensor_id")
 
 
-def compare_series(deduped: DataFrame, sensors: DataFrame, metric: str = "voltage") -> DataFrame:
-    """Stacked (label, epoch_ms, value) points of the chosen sensors' histories.
+def of_sensors(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """The readings of a handful of sensors (a bounded top-n, so it is broadcast).
 
-    ``sensors`` is a handful of ids (a bounded top-n), so it is broadcast.
+    Call it before removing copies, so that only these sensors' rows are shuffled.
     """
-    rows = deduped.join(F.broadcast(sensors), "sensor_id").filter(F.col(metric).isNotNull())
+    return readings.join(F.broadcast(sensors), "sensor_id", "left_semi")
+
+
+def compare_series(deduped: DataFrame, metric: str = "voltage") -> DataFrame:
+    """Stacked (label, epoch_ms, value) points of the sensors' histories."""
+    rows = deduped.filter(F.col(metric).isNotNull())
     return rows.select(F.col("sensor_id").alias("label"),
                        epoch_millis_floor("timestamp").alias("epoch_ms"),
                        F.col(metric).alias("value"), "seq")

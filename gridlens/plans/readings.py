@@ -91,7 +91,7 @@ def compare_series(spark: SparkSession, base_dir: str, sensors: int = 3,
                    metric: str = "voltage") -> DataFrame:
     readings = tables.readings(spark, base_dir)
     chosen = history.busiest_sensors(readings, sensors)
-    return history.compare_series(dedupe(readings), chosen, metric).drop("seq")
+    return history.compare_series(dedupe(history.of_sensors(readings, chosen)), metric).drop("seq")
 
 
 def compare_series_wide(spark: SparkSession, base_dir: str, sensors: int = 3,
@@ -101,7 +101,7 @@ def compare_series_wide(spark: SparkSession, base_dir: str, sensors: int = 3,
     readings = tables.readings(spark, base_dir)
     chosen = history.busiest_sensors(readings, sensors)
     labels = sorted(r.sensor_id for r in chosen.collect())
-    stacked = history.compare_series(dedupe(readings), chosen, metric)
+    stacked = history.compare_series(dedupe(history.of_sensors(readings, chosen)), metric)
     return history.compare_series_wide(stacked, labels)
 
 

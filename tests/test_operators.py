@@ -81,6 +81,21 @@ def test_asof_note_tolerance_and_ties(spark):
     assert out[1] == "one tolerance before" and out[2] == ""
 
 
+def test_readings_without_a_time_are_spread_over_tasks(spark):
+    readings = spark.range(2000).select(F.col("id").alias("seq"),
+                                        F.lit(None).cast("timestamp").alias("event_time"))
+    notes = spark.createDataFrame([(_ts(0.0), "a note made up for the test")],
+                                  "event_time timestamp, log_message string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = correlate.latest_note_asof(readings, notes)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert found.filter("has_manual_correlation = 1 or correlated_log != ''").count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sum(sizes) == 2000 and max(sizes) < 1000
+
+
 def test_fill_previous_and_last_value_buckets(spark):
     as_of = "2024-03-31T00:00:00+00:00"
     base = 1711843200 - 300
