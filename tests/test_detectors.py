@@ -10,6 +10,7 @@ import pytest
 from gridlens.models import iforest, lstm, ocsvm
 from gridlens.models.bundle import Bundle, load_bundle, save_bundle
 from gridlens.models.scaler import NotEnoughTrainingRows, apply_scaler, fit_scaler
+from gridlens.plans import detectors
 
 
 def _readings(spark, n, seed=0, constant_frequency=False, spikes=0):
@@ -132,6 +133,46 @@ def test_lstm_does_not_depend_on_the_tables_partitions(spark):
     assert np.allclose(one.weights, two.weights, rtol=0, atol=1e-12)
 
 
+def test_shards_learn_side_by_side_what_each_learns_alone():
+    x = np.random.default_rng(6).normal(size=(250, 10, 3)).astype(np.float32)
+    shards = [x[:70], x[70:230], x[230:]]
+    start, state = lstm.init_params(1), lstm.AdamState()
+    together = lstm.train_shards(shards, start, state, 32)
+    for k, shard in enumerate(shards):
+        alone = lstm.train_shards([shard], start, state, 32)
+        assert all(np.allclose(a[k], b[0], atol=1e-6) for a, b in zip(together, alone))
+    assert together[4].tolist() == [3, 5, 1]
+
+
+def test_windows_are_dealt_into_shards_once(spark, monkeypatch):
+    x = np.random.default_rng(7).normal(size=(300, 10, 3))
+    pdf = pd.DataFrame({"end_seq": np.arange(len(x)), "features": [w.tolist() for w in x]})
+    df = spark.createDataFrame(pdf, "end_seq long, features array<array<double>>")
+    stored = []
+    partials = lstm._epoch_partials
+    monkeypatch.setattr(lstm, "_epoch_partials", lambda dealt, *rest: (
+        stored.append(dealt.storageLevel.useDisk), partials(dealt, *rest))[1])
+    lstm.fit_lstm_autoencoder(df, epochs=2, shards=3)
+    assert stored == [True, True]
+
+
+def test_forest_and_svm_jobs_do_not_wait_for_the_autoencoder(spark, tmp_path, monkeypatch):
+    n = 1200
+    pdf = _readings(spark, n, spikes=10).toPandas().assign(
+        sensor_id="S", timestamp=1.7e9 + np.arange(n), status="OK")
+    spark.createDataFrame(pdf).write.parquet(str(tmp_path / "readings.parquet"))
+
+    def refuse(*args, **kwargs):
+        raise AssertionError("the autoencoder was trained")
+
+    monkeypatch.setattr(lstm, "fit_lstm_autoencoder", refuse)
+    for job in (detectors.fit_isolation_forest, detectors.score_isolation_forest,
+                detectors.fit_one_class_svm, detectors.score_one_class_svm):
+        assert job(spark, str(tmp_path)).count() == n
+    with pytest.raises(AssertionError):     # a job that needs it doesn't take their bundle
+        detectors.reconstruction_error(spark, str(tmp_path))
+
+
 def test_bundle_round_trip_without_autoencoder(spark, tmp_path):
     df = _readings(spark, 2000, spikes=10)
     s = fit_scaler(df)
