@@ -53,6 +53,19 @@ def test_sliding_windows_match_brute_force_across_chunks(spark):
         assert (g["split"] == "train").sum() == int(np.floor(0.9 * w))
 
 
+def test_windows_shuffle_the_readings_once(spark, sf001):
+    from gridlens.models.limits import limit_bundle
+    from gridlens.models.pipeline import windows
+    readings = spark.read.parquet(f"{sf001}/readings.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")   # the plan shows shared shuffles at once
+    try:
+        found = windows(readings, limit_bundle().scaler).select("end_seq", "features")
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_dedupe_keeps_last_arrival_and_is_idempotent(spark):
     df = spark.createDataFrame(
         [(1, "S", 10.0, 230.0), (2, "S", 10.0, 231.0), (2, "S", 10.0, 231.0), (3, "S", None, 1.0)],
