@@ -21,6 +21,7 @@ from gridlens.streaming.scoring import decoded_sensor_stream
 from gridlens.streaming.sinks import read_latest, run_until_done
 
 ARRIVAL = ["broker_time", "part_no", "msg_offset"]
+POINTS_PER_TASK = 500_000
 
 
 def _updates_sink(path: str):
@@ -119,6 +120,16 @@ def run_rolling_buffer(spark: SparkSession, source, folder: str) -> DataFrame:
     return rolling_buffer_view(read_latest(spark, f"{folder}/updates", ["sensor_id", "point_ms"]))
 
 
+def tasks_for(points: DataFrame) -> int:
+    """How many tasks to deal ``points`` to, so that the memory of one doesn't grow with them.
+
+    Points take a few bytes each when stored and hundreds when sorted, so neither the size
+    of the files nor that of a shuffle tells.
+    """
+    return max(points.sparkSession.sparkContext.defaultParallelism,
+               -(-points.count() // POINTS_PER_TASK))
+
+
 def bucket_batch_function(folder: str, bucket_seconds: int = 60):
     """Incremental per-minute buckets over a stream of metric points.
 
@@ -132,7 +143,8 @@ def bucket_batch_function(folder: str, bucket_seconds: int = 60):
         spark = batch.sparkSession
         pts = (batch.filter(F.col("measurement") == METRICS_MEASUREMENT)
                .withColumn("bucket_start", bucket_start("point_time", bucket_seconds))
-               .withColumn("date", F.to_date("point_time"))).persist()
+               .withColumn("date", F.to_date("point_time"))
+               .repartitionByRange(tasks_for(batch), "date", "sensor_id", "bucket_start")).persist()
         try:
             touched = pts.select("sensor_id", "bucket_start").distinct()
             dates = [r[0] for r in pts.select("date").distinct().collect()]
@@ -140,7 +152,8 @@ def bucket_batch_function(folder: str, bucket_seconds: int = 60):
                 return
             write_batch(pts, f"{folder}/points", batch_id, partition_by=["date"])
             log = read_landed(spark, f"{folder}/points").filter(F.col("date").isin(dates))
-            rows = log.join(touched, ["sensor_id", "bucket_start"], "left_semi")
+            rows = (log.repartition(tasks_for(log), "sensor_id", "bucket_start")
+                    .join(touched, ["sensor_id", "bucket_start"], "left_semi"))
             last = (rows.groupBy("sensor_id", "bucket_start", "severity", "point_time", "field")
                     .agg(F.max_by("value", "write_seq").alias("value"),
                          F.max("write_seq").alias("write_seq")))

@@ -108,3 +108,11 @@ def test_live_messages_and_buffers_of_odd_readings(spark):
     assert live.rolling_buffer_view(points).count() == 0
     view = live.rolling_buffer_view(points, lookback_ms=911_000).collect()
     assert [(r["sensor_id"], r["point_ms"], r["voltage"]) for r in view] == [("A", 1_060_000, 230.0)]
+
+
+def test_points_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    from gridlens.streaming import live
+    monkeypatch.setattr(live, "POINTS_PER_TASK", 100)
+    cores = spark.sparkContext.defaultParallelism
+    assert live.tasks_for(spark.range(50)) == cores
+    assert live.tasks_for(spark.range(100 * cores + 1)) == cores + 1
