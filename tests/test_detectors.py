@@ -144,6 +144,21 @@ def test_shards_learn_side_by_side_what_each_learns_alone():
     assert together[4].tolist() == [3, 5, 1]
 
 
+def test_an_epochs_mini_batches_share_the_networks_memory(monkeypatch):
+    x = np.random.default_rng(8).normal(size=(2, 320, 10, 3)).astype(np.float32)
+    made, network = [], lstm.Network
+    monkeypatch.setattr(lstm, "Network", lambda *size: made.append(size) or network(*size))
+    lstm.train_shards(list(x), lstm.init_params(1), lstm.AdamState(), 32)
+    assert made == [(2, 32)]
+
+
+@pytest.mark.parametrize("shards, cores, turns", [(8, 8, 1), (85, 8, 2), (85, 12, 1), (850, 12, 9)])
+def test_tasks_keep_all_cores_busy(shards, cores, turns):
+    together = lstm.side_by_side(shards, cores)
+    assert together <= lstm.SIDE_BY_SIDE
+    assert (turns - 1) * cores < -(-shards // together) <= turns * cores
+
+
 def test_windows_are_dealt_into_shards_once(spark, monkeypatch):
     x = np.random.default_rng(7).normal(size=(300, 10, 3))
     pdf = pd.DataFrame({"end_seq": np.arange(len(x)), "features": [w.tolist() for w in x]})
