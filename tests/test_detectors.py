@@ -49,6 +49,26 @@ def test_forest_flags_spikes_and_is_repeatable(spark):
     assert ((out["score"] > 0) & (out["score"] <= 1)).all()
 
 
+def test_full_trees_score_rows_like_a_walk_from_node_to_node():
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=(400, 3))
+    trees = [dict(zip(("tree", "feature", "threshold", "left", "right", "leaf_path"),
+                      (k, *iforest.grow_tree(x[k::4], rng, 7)))) for k in range(4)]
+    forest = iforest.Forest.from_rows(trees, 100, 7)
+
+    def path(tree, row):
+        node = 0
+        while tree["feature"][node] >= 0:
+            side = "left" if row[tree["feature"][node]] < tree["threshold"][node] else "right"
+            node = tree[side][node]
+        return tree["leaf_path"][node]
+
+    levels, paths = forest.levels()
+    assert len(levels) == 7 and paths.shape == (4, 128)
+    walked = np.array([np.mean([path(tree, row) for tree in trees]) for row in x])
+    assert np.allclose(forest.score(x), 2 ** (-walked / iforest.average_path(100)), rtol=1e-12)
+
+
 def test_average_path_length():
     assert iforest.average_path(1) == 0 and iforest.average_path(2) == 1
     assert abs(iforest.average_path(256) - 10.244770920657007) < 1e-6
