@@ -172,6 +172,26 @@ def test_an_epochs_mini_batches_share_the_networks_memory(monkeypatch):
     assert made == [(2, 32)]
 
 
+def test_windows_are_scored_in_chunks_that_share_memory_but_no_state(monkeypatch):
+    x = np.random.default_rng(10).normal(size=(70, 10, 3))
+    model, made, network = lstm.Autoencoder(lstm.init_params(2)), [], lstm.Network
+    alone = [model.errors(x[k:k + 1])[0] for k in range(len(x))]
+    monkeypatch.setattr(lstm, "Network", lambda *size, **kw: made.append(size) or network(*size, **kw))
+    assert np.allclose(model.errors(x, chunk=32), alone, rtol=1e-5)
+    assert made == [(1, 32), (1, 6)]
+
+
+def test_one_product_gives_a_layers_gradient_over_all_steps():
+    x = np.random.default_rng(11).normal(size=(2, 5, 10, 3))
+    weights = np.stack([lstm.init_params(k) for k in range(2)])
+    network = lstm.Network(2, 5, np.float64)
+    network.losses_and_grads(weights, x)
+    layer = network.encoder
+    steps = sum(layer.seen[t] @ layer.dz[t].reshape(2, 128, 5).swapaxes(1, 2) for t in range(10))
+    whole = layer.before @ layer.dz_side.reshape(2, 128, 50).swapaxes(1, 2)
+    assert np.allclose(whole, steps, atol=1e-15)
+
+
 @pytest.mark.parametrize("shards, cores, turns", [(8, 8, 1), (85, 8, 2), (85, 12, 1), (850, 12, 9)])
 def test_tasks_keep_all_cores_busy(shards, cores, turns):
     together = lstm.side_by_side(shards, cores)
