@@ -111,6 +111,17 @@ def test_svm_objective_within_one_percent_of_exact(spark):
     assert 0.005 <= (margins <= 0).mean() <= 0.02
 
 
+def test_svm_scores_rows_in_small_blocks(monkeypatch):
+    rng = np.random.default_rng(12)
+    x, landmarks, beta = rng.normal(size=(1000, 3)), rng.normal(size=(40, 3)), rng.uniform(size=40)
+    distance = ((x[:, None] - landmarks[None]) ** 2).sum(2)
+    sizes, rbf = [], ocsvm.rbf
+    monkeypatch.setattr(ocsvm, "rbf", lambda a, *rest: sizes.append(len(a)) or rbf(a, *rest))
+    model = ocsvm.OneClassSVM(landmarks, beta, 0.5, 0.1, 0.01)
+    assert np.allclose(model.decision(x), np.exp(-0.1 * distance) @ beta - 0.5)
+    assert sum(sizes) == len(x) and max(sizes) <= 256
+
+
 def test_grid_cells_hold_every_row_however_few_they_may_be(spark):
     x = np.random.default_rng(4).normal(size=(3000, 3)) * 5
     df = spark.createDataFrame(pd.DataFrame(x, columns=["v_scaled", "f_scaled", "c_scaled"]))
