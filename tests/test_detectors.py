@@ -203,6 +203,19 @@ def test_one_product_gives_a_layers_gradient_over_all_steps():
     assert np.allclose(whole, steps, atol=1e-15)
 
 
+def test_each_gate_of_all_models_is_one_block_that_begins_at_a_cache_line():
+    layer = lstm.Network(3, 32).decoder
+    for gate in layer.gates[4]:
+        assert gate.flags.c_contiguous and gate.ctypes.data % 64 == 0
+
+
+def test_moments_without_a_gradient_become_zero_and_not_denormal():
+    x = np.zeros((32 * 50, 10, 3), np.float32)     # so the input kernel has no gradient
+    state = lstm.AdamState(m=np.full(lstm.SIZE, 1e-36))
+    m = lstm.train_shards([x], lstm.init_params(1), state, 32)[1]
+    assert not ((m != 0) & (np.abs(m) < np.finfo(np.float32).tiny)).any()
+
+
 @pytest.mark.parametrize("shards, cores, turns", [(8, 8, 1), (85, 8, 2), (85, 12, 1), (850, 12, 9)])
 def test_tasks_keep_all_cores_busy(shards, cores, turns):
     together = lstm.side_by_side(shards, cores)
